@@ -46,7 +46,7 @@ def parse_day_month_year(text: str | Column) -> Column:
     month = F.regexp_extract(text, DAY_MONTH_YEAR, 2)
     year = F.regexp_extract(text, DAY_MONTH_YEAR, 3)
     iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.when(text.rlike(DAY_MONTH_YEAR), F.try_to_date(iso, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(DAY_MONTH_YEAR), F.try_to_date(iso, "yyyy-MM-dd"))
 
 
 def whole_number(text: str | Column) -> Column:

@@ -78,6 +78,11 @@ def compare(spark_df, expected: pd.DataFrame, tol=1e-6) -> str | None:
     missing = [c for c in cols if c not in expected.columns]
     if missing:
         return f"columns {missing} not in expected {list(expected.columns)}"
+    expected = expected.copy()
+    for field in spark_df.schema.fields:
+        if field.dataType.typeName() == "date":
+            expected[field.name] = [None if pd.isna(v) else pd.Timestamp(v).date()
+                                    for v in expected[field.name]]
     g, e = rows_of(got, cols), rows_of(expected, cols)
     if len(g) != len(e):
         return f"row count {len(g)} != {len(e)}"
