@@ -152,9 +152,12 @@ def _ols(x: np.ndarray, z: np.ndarray):
     return beta, float(resid @ resid), rank
 
 
-def adf_test_values(y: np.ndarray, maxlag: int | None = None):
-    """(statistic, p-value, lag used, observations N) with the lag chosen by AIC."""
+def adf_test_values(y: np.ndarray, maxlag: int | None = None, fixed_lag: int | None = None):
+    """(statistic, p-value, lag used, observations N) with the lag chosen by AIC,
+    or with ``fixed_lag`` lagged differences when given."""
     n = len(y)
+    if fixed_lag is not None:
+        return _adf_at_lag(y, int(fixed_lag))
     if maxlag is None:
         maxlag = min(math.ceil(12.0 * (n / 100.0) ** 0.25), n // 2 - 2)
     maxlag = max(int(maxlag), 0)
@@ -168,13 +171,17 @@ def adf_test_values(y: np.ndarray, maxlag: int | None = None):
         aic = 2 * x.shape[1] - 2 * llf
         if aic < best_aic:
             best_p, best_aic = p, aic
-    x, z = _adf_design(y, best_p, best_p + 1)
+    return _adf_at_lag(y, best_p)
+
+
+def _adf_at_lag(y: np.ndarray, p: int):
+    x, z = _adf_design(y, p, p + 1)
     beta, ssr, _ = _ols(x, z)
     nobs, k = x.shape
     sigma2 = ssr / (nobs - k)
     cov = sigma2 * np.linalg.pinv(x.T @ x)
     stat = float(beta[1] / math.sqrt(cov[1, 1]))
-    return stat, adf_p_value(stat), best_p, nobs
+    return stat, adf_p_value(stat), p, nobs
 
 
 def _adf_group(pdf: pd.DataFrame) -> pd.DataFrame:
