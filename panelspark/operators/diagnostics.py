@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelspark.session import ship_package
+
 MAX_LAG = 10
 
 
@@ -196,4 +198,5 @@ def _adf_group(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def adf(series: DataFrame) -> DataFrame:
     """Augmented Dickey-Fuller test (constant, AIC lag choice) per series."""
+    ship_package(series.sparkSession)
     return series.groupBy("country").applyInPandas(_adf_group, ADF_SCHEMA)

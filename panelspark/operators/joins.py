@@ -1,27 +1,20 @@
 """Join helpers.
 
-``lookup_join`` broadcasts the small side only after checking its size with a
-bounded count (it reads at most ``max_rows + 1`` rows); beyond the bound it leaves
-the choice to Spark, which plans a shuffle join and can still switch to a
-broadcast at run time under adaptive execution.
+Lookup tables (catalog, aliases, ignore list) and catalog-keyed aggregates are
+small by nature, but they are never broadcast on trust. ``lookup_join`` leaves the
+choice to Spark's planner, which broadcasts a side only when its estimated size is
+under ``spark.sql.autoBroadcastJoinThreshold`` and otherwise plans a shuffle join;
+with adaptive execution the decision is taken again from the measured size of the
+materialized side, so a lookup that grows past the threshold falls back to a
+sort-merge join instead of exhausting executor memory. No eager count is needed,
+so building a plan never starts a Spark job.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-BROADCAST_MAX_ROWS = 200_000
 
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "inner",
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join ``big`` to a lookup table, broadcasting the lookup when it is proven small."""
-    if how in ("inner", "left", "left_outer", "left_semi", "left_anti", "semi", "anti") \
-            and fits_broadcast(small, max_rows):
-        small = F.broadcast(small)
+def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join ``big`` to a lookup table; the planner decides on broadcast by size."""
     return big.join(small, on=on, how=how)

@@ -73,12 +73,10 @@ def gdp_adjusted_scores(overall: DataFrame, gdp: DataFrame) -> DataFrame:
     in_sample = F.col("gdp") > 0
     sample = (joined.where(in_sample)
               .select("overall_score", F.ln("gdp").alias("lg")))
-    stats = sample.agg(F.regr_slope("overall_score", "lg").alias("b"),
-                       F.regr_intercept("overall_score", "lg").alias("a"),
-                       F.count_distinct("lg").alias("k"))
-    b = stats.select("b").scalar()
-    a = stats.select("a").scalar()
-    k = stats.select("k").scalar()
+    fit = sample.agg(F.struct(F.regr_slope("overall_score", "lg").alias("b"),
+                              F.regr_intercept("overall_score", "lg").alias("a"),
+                              F.count_distinct("lg").alias("k"))).scalar()
+    a, b, k = fit["a"], fit["b"], fit["k"]
     adjusted = F.when(in_sample & (k >= 2),
                       F.col("overall_score") - (a + b * F.ln("gdp")))
     return joined.select("country", "overall_score", "gdp", adjusted.alias("adjusted_score"))

@@ -130,3 +130,15 @@ def eligible_series(monthly: DataFrame, min_months: int) -> DataFrame:
           & (F.min("mean_value").over(w) != F.max("mean_value").over(w)))
     return (monthly.withColumn("_ok", ok).where("_ok")
             .select("country", "month", F.col("mean_value").alias("value")))
+
+
+def series_arrays(valued: DataFrame) -> DataFrame:
+    """One row per series: its months and values as date-ordered arrays.
+
+    A series holds one value per month, so an array is a few hundred elements
+    whatever the number of quotes behind it.
+    """
+    ordered = F.array_sort(F.collect_list(F.struct("month", "value")))
+    return (valued.groupBy("country").agg(ordered.alias("_s"))
+            .select("country", F.col("_s.month").alias("months"),
+                    F.col("_s.value").alias("values")))

@@ -70,3 +70,33 @@ def store_dir(spark: SparkSession, name: str) -> str:
         root = tempfile.mkdtemp(prefix="panelspark-store-")
         spark.conf.set(STORE_CONF, root)
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``panelspark`` importable in Python workers (pandas functions run there).
+
+    The package is zipped once per process and added with ``addPyFile``, which Spark
+    copies to every executor. Sessions launched with the package on
+    ``--py-files`` or installed on the workers need nothing, but adding it again is
+    harmless.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="panelspark-pyfiles-")
+    archive = os.path.join(out_dir, "panelspark.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
