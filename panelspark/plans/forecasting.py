@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.operators import additive, backtest, sarima, series
+from panelspark.operators import additive, backtest, holdout, sarima, series
 from panelspark.plans.spreads import monthly_spread_means
 
 FORECAST_MONTHS = 36
@@ -145,3 +145,10 @@ def sarima_backtest(spark: SparkSession, root: str, grid: DataFrame | None = Non
                                             else sarima.order_grid(spark)))
     preds = sarima.backtest(arrays, backtest.cutoffs(valued), best)
     return backtest.horizon_metrics(preds, with_coverage=True)
+
+
+def model_holdout_comparison(spark: SparkSession, root: str, months: int = 12) -> DataFrame:
+    """Random walk, seasonal random walk, straight line, additive model and seasonal
+    ARIMA fitted without the last ``months`` months and ranked on them by RMSE."""
+    return holdout.compare_models(_sarima_arrays(spark, root), sarima.grid_candidates(),
+                                  months)

@@ -7,6 +7,8 @@ plain, unoptimized definitions used by the tests to check the Spark plans in
 
 from __future__ import annotations
 
+from panelspark.plans.spread_sql import MONTHLY_CTES
+
 
 def _pull_ctes(which: str) -> str:
     if which == "latest":
@@ -316,3 +318,17 @@ INDICATOR_VIEWS_SQL = _with(CLEAN_PANEL_CTES, """
 SELECT DISTINCT indicator_id, replace(indicator_id, '.', '_') || '_LATEST' AS latest_view,
        replace(indicator_id, '.', '_') || '_RENORMALIZED' AS score_view
 FROM clean_panel""")
+
+SCORE_SPREAD_SNAPSHOT_SQL = "WITH " + SCORING_CTES + ",\n" + MONTHLY_CTES + """,
+card AS (
+  SELECT c.country, o.overall_score, a.adjusted_score
+  FROM coverage c LEFT JOIN overall o USING (country) LEFT JOIN adjusted a USING (country)
+  WHERE c.pillar = 'ALL'),
+tail AS (
+  SELECT country, month, mean_value FROM (
+    SELECT *, row_number() OVER (PARTITION BY country ORDER BY month DESC) AS pos
+    FROM monthly) WHERE pos <= 12)
+SELECT card.country, card.overall_score, card.adjusted_score, max(tail.month) AS last_month,
+       avg(tail.mean_value) AS spread_12m
+FROM card JOIN tail ON tail.country = card.country
+GROUP BY card.country, card.overall_score, card.adjusted_score"""

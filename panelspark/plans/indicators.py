@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from panelspark.functions.scalars import has_value, table_name
 from panelspark.operators import entities, indicators, panel, scoring
 from panelspark.operators.joins import lookup_join
+from panelspark.plans.spreads import last_year_spreads, monthly_spread_means
 from panelspark.sources import tables
 
 
@@ -325,3 +326,12 @@ def register_indicator_views(spark: SparkSession, names: DataFrame, latest: Data
             quoted = f"`{view}`"
             spark.catalog.dropTempView(view)
             source.where(F.col("indicator_id") == row.indicator_id).createOrReplaceTempView(quoted)
+
+
+def score_spread_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Latest overall and income-adjusted scores beside the mean spread of the last
+    12 monthly rows, for countries with both."""
+    card = country_scorecard(spark, root).select("country", "overall_score", "adjusted_score")
+    spreads = last_year_spreads(monthly_spread_means(spark, root))
+    return card.join(spreads, "country").select("country", "overall_score", "adjusted_score",
+                                                "last_month", "spread_12m")
