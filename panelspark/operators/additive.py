@@ -207,6 +207,14 @@ BACKTEST_SCHEMA = ("country string, cutoff date, month date, horizon_days int, y
                    "yhat double, yhat_lower double, yhat_upper double")
 
 
+def result_frame(rows: list[dict], schema: str) -> pd.DataFrame:
+    """Rows as a frame with the schema's columns; absent values become None, which
+    Arrow writes as NULL for every type, arrays and structs included."""
+    cols = [c.split()[0] for c in schema.split(", ")]
+    return pd.DataFrame([[r.get(c) for c in cols] for r in rows], columns=cols, dtype=object) \
+        if rows else pd.DataFrame(columns=cols)
+
+
 def _fit_rows(batches, spec: AdditiveSpec):
     for pdf in batches:
         out = []
@@ -222,7 +230,7 @@ def _fit_rows(batches, spec: AdditiveSpec):
                                                      "iterations", "converged")}})
             except Exception as exc:
                 out.append({**base, "status": "failed", "message": str(exc)[:500]})
-        yield pd.DataFrame(out, columns=[c.split()[0] for c in MODEL_SCHEMA.split(", ")])
+        yield result_frame(out, MODEL_SCHEMA)
 
 
 def fit_models(arrays: DataFrame, spec: AdditiveSpec = AdditiveSpec(),

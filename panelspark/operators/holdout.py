@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.operators import additive, sarima
+from panelspark.operators.additive import result_frame
 from panelspark.session import ship_package
 
 SCHEMA = ("country string, model string, n_train int, n_test int, rmse double, mae double, "
@@ -74,7 +75,7 @@ def _rows(batches, holdout, grid):
                 out.append({"country": row.country, "model": name,
                             "n_train": len(values) - holdout, "n_test": holdout, "rmse": rmse,
                             "mae": mae, "mape": mape, "status": "ok"})
-        yield pd.DataFrame(out, columns=cols)
+        yield result_frame(out, SCHEMA)
 
 
 def compare_models(arrays: DataFrame, grid: list, holdout: int = 12,

@@ -42,8 +42,8 @@ def read_indicator_pages(spark: SparkSession, location: str, catalog: DataFrame)
     exploded in the JVM. ``fetched_at`` is the file's modification time, and
     ``pull_id`` a hash of the indicator and that time, so re-fetches stay apart.
     """
-    pages = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-             .text(location)
+    pages = (spark.read.option("recursiveFileLookup", "true")
+             .text(location, wholetext=True)
              .select("value", F.col("_metadata.file_modification_time").alias("fetched_at")))
     body = F.from_json(F.col("value"), "array<string>")
     records = F.from_json(F.element_at(body, 2), f"array<{PAGE_RECORD.simpleString()}>")
@@ -69,15 +69,18 @@ def read_indicator_files(spark: SparkSession, root: str) -> DataFrame:
     in the extra-source tree; ``line_no`` counts the header as line 1. Each file is
     one indicator of a few hundred lines, read whole so line numbers are exact.
     """
-    files = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "*.csv").text(root)
+    files = (spark.read.option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.csv").text(root, wholetext=True)
              .select("value", F.col("_metadata.file_path").alias("_path")))
     lines = files.select("_path", F.posexplode(F.split("value", "\r?\n")).alias("_i", "_line"))
     data = lines.where((F.col("_i") > 0) & (F.length("_line") > 0))
     parts = F.split("_line", ",")
     value_text = F.element_at(parts, 3)
     parent = root.rstrip("/").rsplit("/", 1)[0] + "/"
-    rel = F.regexp_replace(F.regexp_replace("_path", "^file:", ""), "^" + parent, "")
+    path = F.url_decode(F.regexp_replace("_path", "^file:(//)?", ""))
+    rel = F.when(path.startswith(parent), F.expr(f"substring(url_decode(regexp_replace("
+                                                 f"_path, '^file:(//)?', '')), {len(parent) + 1})")
+                 ).otherwise(path)
     return data.select(
         rel.alias("file_name"), (F.col("_i") + 1).cast("int").alias("line_no"),
         F.element_at(parts, 1).alias("country"),
