@@ -73,13 +73,15 @@ def annotate_pull_rows(rows: DataFrame, aliases: DataFrame) -> DataFrame:
             .withColumn("year", whole_number("date")))
 
 
+def panel_rows(annotated: DataFrame) -> DataFrame:
+    """Keep annotated rows with ISO labels and whole-number years, as the panel."""
+    return (annotated.where(F.col("is_iso") & F.col("year").isNotNull())
+            .select("indicator_id", "country", "year", nan_to_null("value").alias("value")))
+
+
 def clean_pull_rows(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """Resolve labels, keep ISO labels and whole-number years; one row per input row."""
-    return (
-        annotate_pull_rows(rows, aliases)
-        .where(F.col("is_iso") & F.col("year").isNotNull())
-        .select("indicator_id", "country", "year", nan_to_null("value").alias("value"))
-    )
+    return panel_rows(annotate_pull_rows(rows, aliases))
 
 
 def pull_panel(obs: DataFrame, catalog: DataFrame, aliases: DataFrame,

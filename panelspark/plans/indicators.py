@@ -20,6 +20,7 @@ from panelspark.functions.scalars import has_value, table_name
 from panelspark.operators import entities, indicators, panel, scoring
 from panelspark.operators.joins import lookup_join
 from panelspark.plans.spreads import last_year_spreads, monthly_spread_means
+from panelspark.session import materialize
 from panelspark.sources import tables
 
 
@@ -55,7 +56,7 @@ def indicator_pull_ingest(spark: SparkSession, root: str, which: str = "latest")
     return indicators.pull_panel(obs, catalog, aliases, which)
 
 
-def _annotated_latest_pull(spark: SparkSession, root: str) -> DataFrame:
+def annotated_latest_pull(spark: SparkSession, root: str) -> DataFrame:
     obs, catalog, aliases = _inputs(spark, root)
     rows = indicators.pull_rows(obs, catalog)
     annotated = indicators.annotate_pull_rows(rows, aliases)
@@ -65,10 +66,14 @@ def _annotated_latest_pull(spark: SparkSession, root: str) -> DataFrame:
             .drop("_ignored"))
 
 
+def unmapped_of_pull(annotated: DataFrame) -> DataFrame:
+    return (annotated.where("unmapped")
+            .select("indicator_id", F.col("country").alias("label")).distinct())
+
+
 def unmapped_labels_report(spark: SparkSession, root: str) -> DataFrame:
     """Per catalog indicator, labels failing the ISO test that are not ignored."""
-    return (_annotated_latest_pull(spark, root).where("unmapped")
-            .select("indicator_id", F.col("country").alias("label")).distinct())
+    return unmapped_of_pull(annotated_latest_pull(spark, root))
 
 
 def indicator_load_report(spark: SparkSession, root: str) -> DataFrame:
@@ -76,7 +81,11 @@ def indicator_load_report(spark: SparkSession, root: str) -> DataFrame:
 
     All counts come from one aggregation over the annotated latest pull.
     """
-    annotated = _annotated_latest_pull(spark, root)
+    return load_report_of_pull(annotated_latest_pull(spark, root),
+                               tables.indicator_catalog(spark, root))
+
+
+def load_report_of_pull(annotated: DataFrame, catalog: DataFrame) -> DataFrame:
     kept = F.col("is_iso") & F.col("year").isNotNull()
     counts = annotated.groupBy("indicator_id").agg(
         F.count(F.lit(1)).alias("rows_in"),
@@ -84,7 +93,7 @@ def indicator_load_report(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(kept & has_value("value")).alias("rows_with_value"),
         F.count_distinct(F.when(F.col("unmapped"), F.col("country"))).alias("n_unmapped"),
         F.max("fetched_at").alias("fetched_at"))
-    ids = indicators.catalog_ids(tables.indicator_catalog(spark, root))
+    ids = indicators.catalog_ids(catalog)
     out = ids.join(counts, "indicator_id", "left")
     zero = F.lit(0).cast("bigint")
     return out.select(
@@ -253,37 +262,55 @@ def overall_scores(spark: SparkSession, root: str, which: str = "latest") -> Dat
 def gdp_adjusted_scores(spark: SparkSession, root: str) -> DataFrame:
     """Overall score minus its fit on log GDP per head."""
     catalog = tables.indicator_catalog(spark, root)
-    gdp = scoring.income_levels(latest_indicator_values(spark, root), catalog)
-    return scoring.gdp_adjusted_scores(overall_scores(spark, root), gdp)
+    latest = materialize(latest_indicator_values(spark, root), "latest-values")
+    overall = scoring.overall_scores(_pillars_of(latest, catalog))
+    return scoring.gdp_adjusted_scores(overall, scoring.income_levels(latest, catalog))
 
 
 def score_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Share of catalog indicators scored per country, by pillar and overall."""
-    return scoring.score_coverage(latest_indicator_values(spark, root),
-                                  indicator_scores(spark, root),
-                                  tables.indicator_catalog(spark, root))
-
+    catalog = tables.indicator_catalog(spark, root)
+    latest = materialize(latest_indicator_values(spark, root), "latest-values")
+    return scoring.score_coverage(latest, _scores_of(latest, catalog), catalog)
 
-def country_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    """One row per country: pillar, overall, income-adjusted scores and coverage.
 
-    The latest values are computed once and shared by every branch of the plan.
-    """
-    catalog = tables.indicator_catalog(spark, root)
-    latest = latest_indicator_values(spark, root)
+def _scores_of(latest: DataFrame, catalog: DataFrame) -> DataFrame:
     scaled = panel.minmax_scale(latest).select("indicator_id", "country", "year",
                                                "normalized_value")
-    scores = scoring.indicator_scores(scaled, catalog)
-    pillars = scoring.pillar_scores(scores, catalog)
+    return scoring.indicator_scores(scaled, catalog)
+
+
+def _pillars_of(latest: DataFrame, catalog: DataFrame) -> DataFrame:
+    return scoring.pillar_scores(_scores_of(latest, catalog), catalog)
+
+
+def scorecard_from_latest(latest: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The scorecard built from a panel's latest rows.
+
+    Pass stored latest rows (see ``panelspark.session.materialize``): the pillar
+    scores feed four branches and the indicator scores two, and each branch would
+    otherwise replay the whole ingest lineage.
+    """
+    scores = _scores_of(latest, catalog)
+    pillars = materialize(scoring.pillar_scores(scores, catalog), "pillar-scores")
     overall = scoring.overall_scores(pillars)
     adjusted = scoring.gdp_adjusted_scores(overall, scoring.income_levels(latest, catalog))
     coverage = scoring.score_coverage(latest, scores, catalog)
     return scoring.scorecard(coverage, pillars, overall, adjusted)
 
 
+def country_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """One row per country: pillar, overall, income-adjusted scores and coverage.
+
+    The latest values are computed once, stored, and shared by every branch.
+    """
+    latest = materialize(latest_indicator_values(spark, root), "latest-values")
+    return scorecard_from_latest(latest, tables.indicator_catalog(spark, root))
+
+
 def pillar_rankings(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Top-k countries of each pillar and overall, ties sharing a rank."""
-    pillars = pillar_scores(spark, root)
+    pillars = materialize(pillar_scores(spark, root), "pillar-scores")
     return scoring.rankings(pillars, scoring.overall_scores(pillars), k)
 
 

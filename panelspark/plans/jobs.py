@@ -6,10 +6,12 @@ recomputing its lineage.
 
 Layout under ``store``:
 
+    pull/                       annotated rows of each indicator's latest pull
     panel/indicator=<id>/       cleaned API panel, one partition per indicator
     file_panel/indicator=<id>/  extra-file panel
     file_quarantine/            file lines with unknown country codes
     production/indicator=<id>/  promoted indicators
+    latest/                     latest rows per (indicator, country) of the stored panel
     scorecard/                  the latest scorecard (replaced each run)
     reports/...                 run reports and backtest metrics
     quotes/clean/, quotes/quarantine/, quotes/report/
@@ -23,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.operators import backtest, indicators, quotes
+from panelspark.operators.panel import latest_rows
 from panelspark.plans import diagnostics as dg
 from panelspark.plans import forecasting as fc
 from panelspark.plans import indicators as ind
@@ -37,13 +40,19 @@ def _path(store: str, *parts: str) -> str:
 
 def load_indicator_pulls(spark: SparkSession, root: str, store: str) -> DataFrame:
     """Store the cleaned panel of the current pulls, replacing only the indicators
-    loaded in this run, plus the unmapped-label report and the per-indicator status."""
-    panel = ind.indicator_pull_ingest(spark, root)
+    loaded in this run, plus the unmapped-label report and the per-indicator status.
+
+    The raw observations are read once: the annotated rows of the latest pulls are
+    written to ``pull/`` and the panel and both reports are derived from them.
+    """
+    ind.annotated_latest_pull(spark, root).write.mode("overwrite").parquet(_path(store, "pull"))
+    annotated = spark.read.parquet(_path(store, "pull"))
+    panel = indicators.panel_rows(annotated)
     files.write_indicators(panel, _path(store, "panel"), key="indicator_id")
-    ind.unmapped_labels_report(spark, root).write.mode("overwrite").parquet(
+    ind.unmapped_of_pull(annotated).write.mode("overwrite").parquet(
         _path(store, "reports", "unmapped_labels"))
-    ind.indicator_load_report(spark, root).write.mode("overwrite").parquet(
-        _path(store, "reports", "indicator_load"))
+    ind.load_report_of_pull(annotated, tables.indicator_catalog(spark, root)).write \
+        .mode("overwrite").parquet(_path(store, "reports", "indicator_load"))
     return read_panel(spark, _path(store, "panel"), "indicator_id", list(panel.columns))
 
 
@@ -83,8 +92,10 @@ def promote_indicators(spark: SparkSession, root: str, store: str) -> DataFrame:
 
 def run_scorecard(spark: SparkSession, root: str, store: str) -> DataFrame:
     """Store the cleaned panel, then write the scorecard, replacing the previous one."""
-    load_indicator_pulls(spark, root, store)
-    card = ind.country_scorecard(spark, root)
+    stored = load_indicator_pulls(spark, root, store)
+    latest_rows(stored).write.mode("overwrite").parquet(_path(store, "latest"))
+    latest = spark.read.parquet(_path(store, "latest"))
+    card = ind.scorecard_from_latest(latest, tables.indicator_catalog(spark, root))
     card.write.mode("overwrite").parquet(_path(store, "scorecard"))
     return spark.read.parquet(_path(store, "scorecard"))
 

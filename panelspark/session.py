@@ -72,6 +72,20 @@ def store_dir(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+
+def materialize(df, name: str):
+    """Write ``df`` once under the shared store and return it read back.
+
+    Used where several branches of one plan consume the same intermediate result:
+    the branches then scan a stored table instead of each recomputing its lineage,
+    a lost executor re-reads files rather than replaying the upstream stages, and
+    the planner sees the table's real size when it chooses a join strategy.
+    """
+    spark = df.sparkSession
+    path = store_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
 _SHIPPED: set[str] = set()
 
 

@@ -96,10 +96,17 @@ def read_series_csv(spark: SparkSession, path: str, schema: str = SERIES_SCHEMA)
     return spark.read.csv(path, schema=schema, header=True)
 
 
-def write_indicators(panel: DataFrame, path: str, key: str = "indicator") -> None:
+def write_indicators(panel: DataFrame, path: str, key: str = "indicator",
+                     files_per_key: int = 16) -> None:
     """Write the panel partitioned by indicator, replacing only the indicators present
-    in ``panel`` and leaving the others (dynamic partition overwrite)."""
-    (panel.repartition(key).write.mode("overwrite")
+    in ``panel`` and leaving the others (dynamic partition overwrite).
+
+    Rows are shuffled on the indicator plus a hash bucket of the country, so one
+    very large indicator is written by up to ``files_per_key`` tasks instead of one,
+    while each indicator folder still gets a bounded number of files.
+    """
+    bucket = F.pmod(F.xxhash64("country"), F.lit(files_per_key))
+    (panel.repartition(key, bucket).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path))
 
 
