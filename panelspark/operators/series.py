@@ -22,34 +22,34 @@ def month_stats(clean: DataFrame) -> DataFrame:
         F.sum("value").alias("_sum"))
 
 
-def month_grid(stats: DataFrame) -> DataFrame:
-    """Every month from each country's first to last month with a quote."""
-    spans = stats.groupBy("country").agg(F.min("month").alias("_first"),
-                                         F.max("month").alias("_last"))
-    return spans.select("country", F.explode(
-        F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
-
-
 def monthly_means(clean: DataFrame) -> DataFrame:
-    """(country, month, mean_value, n_values); empty months inside the range are NULL."""
+    """(country, month, mean_value, n_values); empty months inside the range are NULL.
+
+    Each month with a quote also emits the empty months up to the next month with
+    a quote (found with ``lead``), so the regular calendar comes from one pass over
+    the monthly aggregates, without a second scan of the quotes to build a grid.
+    """
     stats = month_stats(clean)
-    filled = month_grid(stats).join(stats, ["country", "month"], "left")
-    return filled.select(
-        "country", "month",
-        F.try_divide(F.col("_sum"), F.when(F.col("n_values") > 0, F.col("n_values")))
+    nxt = F.lead("month").over(Window.partitionBy("country").orderBy("month"))
+    last = F.coalesce(F.add_months(F.col("_next"), -1), F.col("month"))
+    spread = (stats.withColumn("_next", nxt)
+              .select("*", F.explode(F.sequence("month", last, F.expr("INTERVAL 1 MONTH")))
+                      .alias("_m")))
+    own = F.col("_m") == F.col("month")
+    return spread.select(
+        "country", F.col("_m").alias("month"),
+        F.when(own, F.try_divide(F.col("_sum"),
+                                 F.when(F.col("n_values") > 0, F.col("n_values"))))
         .alias("mean_value"),
-        F.coalesce(F.col("n_values"), F.lit(0).cast("bigint")).alias("n_values"))
+        F.when(own, F.col("n_values")).otherwise(F.lit(0).cast("bigint")).alias("n_values"))
 
 
-def country_spans(clean: DataFrame, monthly: DataFrame) -> DataFrame:
+def country_spans(clean: DataFrame) -> DataFrame:
     """First and last month, quote counts and months with a mean, per country."""
-    stats = month_stats(clean).groupBy("country").agg(
+    return month_stats(clean).groupBy("country").agg(
         F.min("month").alias("first_month"), F.max("month").alias("last_month"),
-        F.sum("n_quotes").alias("n_quotes"), F.sum("n_values").alias("n_values"))
-    months = monthly.groupBy("country").agg(F.count("mean_value").alias("n_months"))
-    return stats.join(months, "country", "left").select(
-        "country", "first_month", "last_month", "n_quotes", "n_values",
-        F.coalesce("n_months", F.lit(0).cast("bigint")).alias("n_months"))
+        F.sum("n_quotes").alias("n_quotes"), F.sum("n_values").alias("n_values"),
+        F.count_if(F.col("n_values") > 0).alias("n_months"))
 
 
 def select_countries(monthly: DataFrame, countries: list[str]) -> DataFrame:

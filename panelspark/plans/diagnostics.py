@@ -1,9 +1,10 @@
 """Series diagnostics, naive one-step errors and the straight-line backtest, as
 queries over a folder holding ``spread_quotes``.
 
-Series are the monthly means of ``panelspark.plans.spreads``. A series feeds the
-decomposition and PACF when it has no empty month, at least 24 months and is not
-constant; ACF and ADF need 12 months. Unusable series give no rows here and a
+Series are the monthly means of ``panelspark.plans.spreads``, stored once per
+query so that the many branches of a backtest plan read a small table. A series
+feeds the decomposition and PACF when it has no empty month, at least 24 months
+and is not constant; ACF and ADF need 12 months. Unusable series give no rows here and a
 status row in ``series_run_report`` / ``series_diagnostics``, so one bad series
 never fails a run.
 """
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.scalars import day_number
 from panelspark.operators import backtest, diagnostics, series
-from panelspark.plans.spreads import monthly_spread_means
+from panelspark.plans.spreads import stored_monthly_spread_means
 
 DECOMPOSE_MIN = 24
 ACF_MIN = 12
@@ -26,28 +27,31 @@ TAIL_MONTHS = 72
 
 def seasonal_decomposition(spark: SparkSession, root: str) -> DataFrame:
     """Additive trend, yearly seasonal and residual parts of each eligible series."""
-    monthly = monthly_spread_means(spark, root)
+    monthly = stored_monthly_spread_means(spark, root)
     return diagnostics.decompose(series.eligible_series(monthly, DECOMPOSE_MIN))
 
 
 def spread_acf(spark: SparkSession, root: str) -> DataFrame:
     """Autocorrelation at lags 0-10 with 95% bands."""
-    return diagnostics.acf(series.eligible_series(monthly_spread_means(spark, root), ACF_MIN))
+    monthly = stored_monthly_spread_means(spark, root)
+    return diagnostics.acf(series.eligible_series(monthly, ACF_MIN))
 
 
 def spread_pacf(spark: SparkSession, root: str) -> DataFrame:
     """Partial autocorrelation at lags 0-10 with 95% bands."""
-    return diagnostics.pacf(series.eligible_series(monthly_spread_means(spark, root), PACF_MIN))
+    monthly = stored_monthly_spread_means(spark, root)
+    return diagnostics.pacf(series.eligible_series(monthly, PACF_MIN))
 
 
 def adf_stationarity(spark: SparkSession, root: str) -> DataFrame:
     """Augmented Dickey-Fuller test per series, lag chosen by AIC."""
-    return diagnostics.adf(series.eligible_series(monthly_spread_means(spark, root), ADF_MIN))
+    monthly = stored_monthly_spread_means(spark, root)
+    return diagnostics.adf(series.eligible_series(monthly, ADF_MIN))
 
 
 def series_diagnostics(spark: SparkSession, root: str) -> DataFrame:
     """One summary row per series: size, gaps, status, ADF and first autocorrelations."""
-    monthly = monthly_spread_means(spark, root)
+    monthly = stored_monthly_spread_means(spark, root)
     profile = series.series_profile(monthly)
     status = (F.when((F.col("n_missing") == 0) & (F.col("n_rows") >= ADF_MIN)
                      & ~F.col("is_constant"), F.lit("ok"))
@@ -68,18 +72,18 @@ def series_diagnostics(spark: SparkSession, root: str) -> DataFrame:
 
 def backtest_cutoffs(spark: SparkSession, root: str) -> DataFrame:
     """Rolling-origin cutoffs with training and test sizes."""
-    return backtest.cutoffs(series.valued_series(monthly_spread_means(spark, root)))
+    return backtest.cutoffs(series.valued_series(stored_monthly_spread_means(spark, root)))
 
 
 def backtest_folds(spark: SparkSession, root: str) -> DataFrame:
     """Training and test rows of every cutoff."""
-    valued = series.valued_series(monthly_spread_means(spark, root))
+    valued = series.valued_series(stored_monthly_spread_means(spark, root))
     return backtest.folds(valued, backtest.cutoffs(valued))
 
 
 def linear_backtest_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Straight-line model refitted at every cutoff, predicted on its test months."""
-    valued = series.valued_series(monthly_spread_means(spark, root))
+    valued = series.valued_series(stored_monthly_spread_means(spark, root))
     return backtest.linear_predictions(valued, backtest.cutoffs(valued))
 
 
@@ -100,7 +104,7 @@ def linear_backtest_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def series_run_report(spark: SparkSession, root: str) -> DataFrame:
     """Status per series: whether it can feed decomposition, models and backtests."""
-    monthly = monthly_spread_means(spark, root)
+    monthly = stored_monthly_spread_means(spark, root)
     profile = series.series_profile(monthly)
     status = (F.when(F.col("n_months") == 0, F.lit("no_values"))
               .when(F.col("is_constant"), F.lit("constant"))
@@ -116,7 +120,7 @@ def series_run_report(spark: SparkSession, root: str) -> DataFrame:
 
 def linear_trend_insample_rmse(spark: SparkSession, root: str) -> DataFrame:
     """In-sample error of a straight-line trend per series (t = day number)."""
-    valued = series.valued_series(monthly_spread_means(spark, root))
+    valued = series.valued_series(stored_monthly_spread_means(spark, root))
     t = day_number("month").cast("double")
     w = Window.partitionBy("country")
     fitted = (valued.withColumn("_t", t)
@@ -146,7 +150,7 @@ def random_walk_one_step_error(spark: SparkSession, root: str) -> DataFrame:
     w = (Window.partitionBy("country").orderBy("month")
          .rowsBetween(Window.unboundedPreceding, -1))
     pred = F.last("mean_value", ignorenulls=True).over(w)
-    return _one_step_error(monthly_spread_means(spark, root), pred)
+    return _one_step_error(stored_monthly_spread_means(spark, root), pred)
 
 
 def seasonal_naive_one_step_error(spark: SparkSession, root: str) -> DataFrame:
@@ -154,7 +158,7 @@ def seasonal_naive_one_step_error(spark: SparkSession, root: str) -> DataFrame:
     w = (Window.partitionBy("country", F.month("month")).orderBy("month")
          .rowsBetween(Window.unboundedPreceding, -1))
     pred = F.last("mean_value", ignorenulls=True).over(w)
-    return _one_step_error(monthly_spread_means(spark, root), pred)
+    return _one_step_error(stored_monthly_spread_means(spark, root), pred)
 
 
 def naive_model_comparison(spark: SparkSession, root: str) -> DataFrame:

@@ -13,19 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.operators import additive, backtest, holdout, sarima, series
-from panelspark.plans.spreads import monthly_spread_means
+from panelspark.plans.spreads import stored_monthly_spread_means
 
 FORECAST_MONTHS = 36
 
 
 def _valued(spark: SparkSession, root: str) -> DataFrame:
-    return series.valued_series(monthly_spread_means(spark, root))
+    return series.valued_series(stored_monthly_spread_means(spark, root))
 
 
 def _regular(spark: SparkSession, root: str) -> DataFrame:
     """Gap-free monthly series for seasonal ARIMA: empty months filled forward,
     leading empty months dropped."""
-    filled = series.fill_forward(monthly_spread_means(spark, root))
+    filled = series.fill_forward(stored_monthly_spread_means(spark, root))
     return (filled.where(F.col("filled_value").isNotNull())
             .select("country", "month", F.col("filled_value").alias("value")))
 

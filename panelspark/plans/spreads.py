@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelspark.operators import quotes, series
+from panelspark.session import materialize
 from panelspark.sources import tables
 
 
@@ -50,10 +51,19 @@ def monthly_spread_means(spark: SparkSession, root: str) -> DataFrame:
     return series.monthly_means(spread_quote_ingest(spark, root))
 
 
+def stored_monthly_spread_means(spark: SparkSession, root: str) -> DataFrame:
+    """``monthly_spread_means`` written once to the session's shared store.
+
+    Diagnostics, backtests and models read the series in many branches of one
+    plan; the stored table (a few hundred rows per country) keeps each of those
+    branches from re-reading and de-duplicating the raw quotes.
+    """
+    return materialize(monthly_spread_means(spark, root), "monthly-spreads")
+
+
 def spread_countries(spark: SparkSession, root: str) -> DataFrame:
     """Countries with spread series: span and size."""
-    clean = spread_quote_ingest(spark, root)
-    return series.country_spans(clean, series.monthly_means(clean))
+    return series.country_spans(spread_quote_ingest(spark, root))
 
 
 def selected_country_series(spark: SparkSession, root: str, countries: list[str]) -> DataFrame:
