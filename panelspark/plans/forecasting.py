@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from panelspark.operators import additive, backtest, holdout, sarima, series
 from panelspark.plans.spreads import stored_monthly_spread_means
+from panelspark.session import materialize
 
 FORECAST_MONTHS = 36
 
@@ -61,8 +62,9 @@ def additive_forecast_job(spark: SparkSession, root: str,
     arrays = series.series_arrays(valued)
     models = additive.fit_models(arrays).select("country", "status", "message", "n_obs",
                                                 "converged")
-    fc = additive.forecast(arrays, periods)
-    rmse = additive.insample_rmse(fc, valued).select("country", F.col("rmse").alias("insample_rmse"))
+    fc = materialize(additive.forecast(arrays, periods), "additive-forecast")
+    rmse = (additive.insample_rmse(fc, valued)
+            .select("country", F.col("rmse").alias("insample_rmse")))
     span = (fc.where("is_future").groupBy("country")
             .agg(F.min("month").alias("forecast_start"), F.max("month").alias("forecast_end"),
                  F.max_by("yhat", "month").alias("last_yhat")))
@@ -77,7 +79,8 @@ def additive_backtest(spark: SparkSession, root: str) -> DataFrame:
 
 def additive_horizon_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Rolling error metrics and interval coverage by horizon for the additive backtest."""
-    return backtest.horizon_metrics(additive_backtest(spark, root), with_coverage=True)
+    preds = materialize(additive_backtest(spark, root), "additive-backtest")
+    return backtest.horizon_metrics(preds, with_coverage=True)
 
 
 def additive_backtest_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -85,6 +88,15 @@ def additive_backtest_summary(spark: SparkSession, root: str) -> DataFrame:
     return backtest.backtest_summary(additive_horizon_metrics(spark, root))
 
 
+def _stored_best(arrays: DataFrame, grid: DataFrame | None) -> DataFrame:
+    """Winning order per series, stored: the grid search is the costliest step and
+    its small result is read by refits and backtests without running it again."""
+    if grid is None:
+        grid = sarima.order_grid(arrays.sparkSession)
+    search = sarima.search(arrays, grid)
+    return materialize(sarima.best_orders(search), "sarima-best")
+
+
 def sarima_candidate_search(spark: SparkSession, root: str,
                             grid: DataFrame | None = None) -> DataFrame:
     """AIC of every grid order for every series; failed fits keep a status."""
@@ -100,9 +112,7 @@ def sarima_best_order(spark: SparkSession, root: str, grid: DataFrame | None = N
 def sarima_refit(spark: SparkSession, root: str, grid: DataFrame | None = None) -> DataFrame:
     """Maximum-likelihood refit of each series' winning order."""
     arrays = _sarima_arrays(spark, root)
-    best = sarima.best_orders(sarima.search(arrays, grid if grid is not None
-                                            else sarima.order_grid(spark)))
-    return sarima.refit(arrays, best)
+    return sarima.refit(arrays, _stored_best(arrays, grid))
 
 
 def sarima_coefficients(spark: SparkSession, root: str,
@@ -122,9 +132,7 @@ def sarima_forecast_job(spark: SparkSession, root: str, last: int = 72,
                         grid: DataFrame | None = None) -> DataFrame:
     """The whole run per series: order, AIC, refit status and one-step MSE and RMSE."""
     arrays = _sarima_arrays(spark, root)
-    best = sarima.best_orders(sarima.search(arrays, grid if grid is not None
-                                            else sarima.order_grid(spark)))
-    models = sarima.refit(arrays, best)
+    models = materialize(sarima.refit(arrays, _stored_best(arrays, grid)), "sarima-models")
     preds = sarima.one_step_predictions(models, last)
     err = sarima.one_step_error(preds)
     return (models.select("country", "status", "order", "seasonal_order", "aic", "converged")
@@ -141,9 +149,8 @@ def sarima_backtest(spark: SparkSession, root: str, grid: DataFrame | None = Non
     """Rolling-origin backtest of each series' selected order, with horizon metrics."""
     valued = _valued(spark, root)
     arrays = _sarima_arrays(spark, root)
-    best = sarima.best_orders(sarima.search(arrays, grid if grid is not None
-                                            else sarima.order_grid(spark)))
-    preds = sarima.backtest(arrays, backtest.cutoffs(valued), best)
+    preds = materialize(sarima.backtest(arrays, backtest.cutoffs(valued),
+                                        _stored_best(arrays, grid)), "sarima-backtest")
     return backtest.horizon_metrics(preds, with_coverage=True)
 
 
