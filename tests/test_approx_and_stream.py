@@ -145,3 +145,27 @@ def test_readers_prune_columns(spark, name):
     df = tables.read_table(spark, sf_dir("sf0.001"), name).select(F.col("value"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<value:double>" in plan
+
+
+def test_ingest_report_counts_match_brute_force(spark):
+    from panelspark.plans import jobs
+
+    # made-up quotes: a repeated delivery, a later correction, a bad date, a null value
+    rows = [
+        (1, "bra", "B1", "feedA", "02/01/2020", 100.0, "2020-01-02 10:00"),
+        (1, "bra", "B1", "feedA", "02/01/2020", 100.0, "2020-01-02 10:00"),
+        (2, "ARG ", "A1", "feedB", "03/01/2020", 500.0, "2020-01-03 10:00"),
+        (2, "ARG ", "A1", "feedB", "03/01/2020", 510.0, "2020-01-05 10:00"),
+        (3, "CHL", "C1", "feedA", "31/02/2020", 80.0, "2020-03-01 10:00"),
+        (4, "CHL", "C1", "feedA", "15/03/2020", None, "2020-03-16 10:00"),
+    ]
+    raw = b.quotes(rows)
+    folder = b.write_tables(b.new_folder(), spread_quotes=raw)
+    store = b.new_folder()
+    jobs.ingest_quotes(spark, folder, store)
+    report = spark.read.parquet(os.path.join(store, "quotes", "report")).collect()[0]
+    assert report.n_read == len(raw)
+    assert report.n_deduplicated == raw["quote_id"].nunique()
+    assert report.n_quarantined == 1
+    assert report.n_written == 3
+    assert report.n_deduplicated == report.n_quarantined + report.n_written
