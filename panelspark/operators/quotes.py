@@ -38,30 +38,35 @@ def with_parsed_date(kept: DataFrame) -> DataFrame:
     return kept.withColumn("_date", parse_day_month_year("quote_date"))
 
 
-def clean_quotes(raw: DataFrame) -> DataFrame:
-    """One row per quote id with a valid date: parsed date, normalized country."""
-    parsed = with_parsed_date(kept_versions(raw)).where(F.col("_date").isNotNull())
+def clean_columns(parsed: DataFrame) -> DataFrame:
+    """Clean-table columns of parsed kept versions: normalized country, parsed date."""
     return parsed.select(
         "quote_id", F.upper(F.trim("country")).alias("country"), "instrument", "source",
         F.col("_date").alias("quote_date"), nan_to_null("value").alias("value"),
         "received_at")
 
 
+def clean_quotes(raw: DataFrame) -> DataFrame:
+    """One row per quote id with a valid date: parsed date, normalized country."""
+    return clean_columns(with_parsed_date(kept_versions(raw)).where(F.col("_date").isNotNull()))
+
+
 def quarantined_quotes(raw: DataFrame) -> DataFrame:
     """Kept versions whose date text is invalid, all columns raw."""
     parsed = with_parsed_date(kept_versions(raw)).where(F.col("_date").isNull())
     return parsed.select(*CLEAN_COLUMNS)
 
 
-def split_quotes(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantine) from one deduplicated, parsed intermediate."""
+def checked_versions(raw: DataFrame) -> DataFrame:
+    """Kept versions, raw columns plus the parsed date ``_date`` and ``status``
+    (``clean`` or ``quarantine``).
+
+    Written once, partitioned by ``status``, it holds both the clean table and the
+    quarantine, so the deduplicating shuffle runs once for the two.
+    """
     parsed = with_parsed_date(kept_versions(raw))
-    clean = parsed.where(F.col("_date").isNotNull()).select(
-        "quote_id", F.upper(F.trim("country")).alias("country"), "instrument", "source",
-        F.col("_date").alias("quote_date"), nan_to_null("value").alias("value"),
-        "received_at")
-    bad = parsed.where(F.col("_date").isNull()).select(*CLEAN_COLUMNS)
-    return clean, bad
+    status = F.when(F.col("_date").isNotNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    return parsed.withColumn("status", status)
 
 
 def date_text_report(raw: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ Layout under ``store``:
     latest/                     latest rows per (indicator, country) of the stored panel
     scorecard/                  the latest scorecard (replaced each run)
     reports/...                 run reports and backtest metrics
-    quotes/clean/, quotes/quarantine/, quotes/report/
+    quotes/log/, quotes/kept/status=clean|quarantine/, quotes/report/
 """
 
 from __future__ import annotations
@@ -127,20 +127,23 @@ def ingest_quotes(spark: SparkSession, root: str, store: str) -> DataFrame:
     The run's rows are appended to the quote log shared with the streaming ingest
     (``quotes/log/batch=<run>``); the kept version per quote id is decided over the
     whole log, so a stored row is replaced only by a later ``received_at`` and a
-    repeated delivery changes nothing. Clean rows, the quarantine and the counts
-    (read, deduplicated, quarantined, written) are then materialized.
+    repeated delivery changes nothing. The kept versions are written once under
+    ``quotes/kept/status=clean|quarantine`` (the clean rows and the quarantine); the
+    returned clean table and the counts (read, deduplicated, quarantined,
+    written) are read from there.
     """
     table = _path(store, "quotes")
     raw = tables.spread_quotes(spark, root)
     run = uuid.uuid4().hex[:12]
     raw.write.mode("overwrite").parquet(f"{stream.log_path(table)}/batch=run-{run}")
-    clean, bad = quotes.split_quotes(stream.read_log(spark, table))
-    clean.write.mode("overwrite").parquet(_path(table, "clean"))
-    bad.write.mode("overwrite").parquet(_path(table, "quarantine"))
-    stored = spark.read.parquet(_path(table, "clean"))
-    # every kept version lands in exactly one of the clean table and the quarantine,
-    # so their sizes add up to the distinct quote ids without another shuffle
-    n_bad, n_written = spark.read.parquet(_path(table, "quarantine")).count(), stored.count()
+    checked = quotes.checked_versions(stream.read_log(spark, table))
+    checked.write.mode("overwrite").partitionBy("status").parquet(_path(table, "kept"))
+    kept = spark.read.parquet(_path(table, "kept"))
+    stored = quotes.clean_columns(kept.where(F.col("status") == "clean"))
+    bad = kept.where(F.col("status") == "quarantine").select(*quotes.CLEAN_COLUMNS)
+    # every kept version is either clean or quarantined, so the two sizes add up to
+    # the distinct quote ids without another shuffle
+    n_bad, n_written = bad.count(), stored.count()
     counts = [raw.count(), n_bad + n_written, n_bad, n_written]
     report = spark.createDataFrame([tuple(counts)], "n_read long, n_deduplicated long, "
                                    "n_quarantined long, n_written long")
