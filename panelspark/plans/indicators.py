@@ -175,7 +175,9 @@ def indicator_promotion(spark: SparkSession, root: str) -> DataFrame:
 
 
 def promoted_panel(spark: SparkSession, root: str) -> DataFrame:
-    staged = staged_indicators(spark, root)
+    """Staged rows of the indicators that pass the audit. The staged panel is stored
+    once, as both the audit and the selection read it."""
+    staged = materialize(staged_indicators(spark, root), "staged-indicators")
     audit = promotion_audit(staged, tables.country_alias(spark, root))
     return staged.join(audit.where("passed").select("indicator"), "indicator", "left_semi")
 

@@ -10,6 +10,7 @@ Layout under ``store``:
     panel/indicator=<id>/       cleaned API panel, one partition per indicator
     file_panel/indicator=<id>/  extra-file panel
     file_quarantine/            file lines with unknown country codes
+    staged/                     API and file panels of one promotion run
     production/indicator=<id>/  promoted indicators
     latest/                     latest rows per (indicator, country) of the stored panel
     scorecard/                  the latest scorecard (replaced each run)
@@ -80,7 +81,8 @@ def load_indicator_files(spark: SparkSession, root: str, store: str) -> DataFram
 def promote_indicators(spark: SparkSession, root: str, store: str) -> DataFrame:
     """Audit every staged indicator and publish the passing ones to ``production``;
     a failing indicator's production rows stay as they were."""
-    staged = ind.staged_indicators(spark, root)
+    ind.staged_indicators(spark, root).write.mode("overwrite").parquet(_path(store, "staged"))
+    staged = spark.read.parquet(_path(store, "staged"))
     audit = ind.promotion_audit(staged, tables.country_alias(spark, root))
     audit_path = _path(store, "reports", "promotion")
     audit.write.mode("overwrite").parquet(audit_path)
