@@ -236,7 +236,7 @@ def _fit_rows(batches, spec: AdditiveSpec):
 def fit_models(arrays: DataFrame, spec: AdditiveSpec = AdditiveSpec(),
                partitions: int | None = None) -> DataFrame:
     """One model row per series row ``(country, months, values)``; failures get a status."""
-    spark_parts = partitions or arrays.sparkSession.sparkContext.defaultParallelism
+    spark_parts = partitions or 4 * arrays.sparkSession.sparkContext.defaultParallelism
     ship_package(arrays.sparkSession)
     return (arrays.repartition(spark_parts, "country")
             .mapInPandas(lambda it: _fit_rows(it, spec), MODEL_SCHEMA))
@@ -266,7 +266,7 @@ def _forecast_rows(batches, periods: int, spec: AdditiveSpec):
 def forecast(arrays: DataFrame, periods: int = 36, spec: AdditiveSpec = AdditiveSpec(),
              partitions: int | None = None) -> DataFrame:
     """History months plus ``periods`` future months with trend, seasonal part and interval."""
-    spark_parts = partitions or arrays.sparkSession.sparkContext.defaultParallelism
+    spark_parts = partitions or 4 * arrays.sparkSession.sparkContext.defaultParallelism
     ship_package(arrays.sparkSession)
     return (arrays.repartition(spark_parts, "country")
             .mapInPandas(lambda it: _forecast_rows(it, periods, spec), FORECAST_SCHEMA))
@@ -302,7 +302,7 @@ def backtest(arrays: DataFrame, cuts: DataFrame, horizon: int = 365,
     Each cutoff is one row carrying its series as arrays, so the refits spread over
     all tasks by (country, cutoff) rather than by country alone.
     """
-    spark_parts = partitions or arrays.sparkSession.sparkContext.defaultParallelism
+    spark_parts = partitions or 4 * arrays.sparkSession.sparkContext.defaultParallelism
     ship_package(arrays.sparkSession)
     work = cuts.select("country", "cutoff").join(arrays, "country")
     return (work.repartition(spark_parts, "country", "cutoff")

@@ -82,7 +82,7 @@ def compare_models(arrays: DataFrame, grid: list, holdout: int = 12,
                    partitions: int | None = None) -> DataFrame:
     """(country, model, n_train, n_test, rmse, mae, mape, status, rank, best)."""
     ship_package(arrays.sparkSession)
-    parts = partitions or arrays.sparkSession.sparkContext.defaultParallelism
+    parts = partitions or 4 * arrays.sparkSession.sparkContext.defaultParallelism
     scored = (arrays.repartition(parts, "country")
               .mapInPandas(lambda it: _rows(it, holdout, grid), SCHEMA))
     w = Window.partitionBy("country").orderBy(F.col("rmse").asc_nulls_last())
