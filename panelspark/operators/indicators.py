@@ -38,10 +38,12 @@ def catalog_obs(obs: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def pull_times(obs: DataFrame) -> DataFrame:
-    """Distinct fetch times per indicator, ranked 1 = latest."""
+    """Distinct fetch times per indicator, ranked 1 = latest, with the number of
+    fetches of the indicator (``n_pulls``) from the same window partitioning."""
     times = obs.select("indicator_id", "fetched_at").distinct()
     w = Window.partitionBy("indicator_id").orderBy(F.col("fetched_at").desc())
-    return times.withColumn("pull_rank", F.row_number().over(w))
+    return (times.withColumn("pull_rank", F.row_number().over(w))
+            .withColumn("n_pulls", F.count(F.lit(1)).over(Window.partitionBy("indicator_id"))))
 
 
 def pull_rows(obs: DataFrame, catalog: DataFrame, which: str = "latest") -> DataFrame:
@@ -57,9 +59,7 @@ def pull_rows(obs: DataFrame, catalog: DataFrame, which: str = "latest") -> Data
     if which == "latest":
         chosen = times.where(F.col("pull_rank") == 1)
     elif which == "previous":
-        n = times.groupBy("indicator_id").agg(F.max("pull_rank").alias("_n"))
-        chosen = (times.join(n, "indicator_id")
-                  .where(F.col("pull_rank") == F.least(F.lit(2), F.col("_n"))))
+        chosen = times.where(F.col("pull_rank") == F.least(F.lit(2), F.col("n_pulls")))
     else:
         raise ValueError(f"which must be 'latest' or 'previous', not {which!r}")
     chosen = chosen.select("indicator_id", "fetched_at")

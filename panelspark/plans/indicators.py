@@ -194,9 +194,7 @@ def indicator_revision_changes(spark: SparkSession, root: str) -> DataFrame:
     obs, catalog, _ = _inputs(spark, root)
     cat_obs = indicators.catalog_obs(obs, catalog)
     times = indicators.pull_times(cat_obs)
-    refetched = times.groupBy("indicator_id").agg(F.max("pull_rank").alias("_n")) \
-        .where(F.col("_n") >= 2).select("indicator_id")
-    two = times.where(F.col("pull_rank") <= 2).join(refetched, "indicator_id", "left_semi")
+    two = times.where((F.col("pull_rank") <= 2) & (F.col("n_pulls") >= 2))
     rows = cat_obs.join(two, ["indicator_id", "fetched_at"])
     valued = F.when(has_value("value"), F.col("value"))
     per_key = rows.groupBy("indicator_id", "country_name", "date").agg(
