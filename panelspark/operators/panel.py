@@ -5,22 +5,33 @@ countries and can be decades apart. Every row at that year is kept, including a
 null row or a repeated key with another value: nothing is silently picked.
 Scaling bounds are taken over the latest rows only, per indicator.
 
-The panel shuffles once, on (indicator, country), for the window; everything
-after works on the latest rows, which are at most one year per key.
+Both steps aggregate first and join the small result back (latest year per
+(indicator, country); bounds per indicator), rather than windowing over the
+rows: aggregation combines map-side, so a key holding a large share of the rows
+does not land whole in one task, and the join back is a broadcast or an adaptive
+skew-split join. Join keys compare null-safely, so a NULL key is one group as it
+would be in a grouping.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _join_back(rows: DataFrame, small: DataFrame, keys: list[str]) -> DataFrame:
+    renamed = small.select(*[F.col(k).alias(f"_{k}") for k in keys],
+                           *[c for c in small.columns if c not in keys])
+    cond = [rows[k].eqNullSafe(renamed[f"_{k}"]) for k in keys]
+    return rows.join(renamed, cond).drop(*[f"_{k}" for k in keys])
+
+
 def latest_rows(panel: DataFrame, key: str = "indicator_id", entity: str = "country",
                 time: str = "year", value: str = "value") -> DataFrame:
     """All rows at each (key, entity)'s last time with a non-null value."""
-    w = Window.partitionBy(key, entity)
-    last_time = F.max(F.when(F.col(value).isNotNull(), F.col(time))).over(w)
-    return (panel.withColumn("_latest", last_time)
+    last = (panel.where(F.col(value).isNotNull()).groupBy(key, entity)
+            .agg(F.max(time).alias("_latest")))
+    return (_join_back(panel, last, [key, entity])
             .where(F.col(time) == F.col("_latest")).drop("_latest"))
 
 
@@ -45,12 +56,10 @@ def minmax_scale(latest: DataFrame, key: str = "indicator_id", value: str = "val
                  out: str = "normalized_value") -> DataFrame:
     """100 * (value - min) / (max - min) within each key; NULL for a constant key.
 
-    The bounds come from a window over the key, so the latest rows are not read
-    twice and no join is needed. ``try_divide`` turns the zero range of a constant
-    indicator into NULL instead of failing under ANSI mode.
+    ``try_divide`` turns the zero range of a constant indicator into NULL instead
+    of failing under ANSI mode.
     """
-    w = Window.partitionBy(key)
-    lo, hi = F.min(value).over(w), F.max(value).over(w)
-    scaled = F.try_divide((F.col(value) - lo) * F.lit(100.0),
-                          F.when(hi != lo, hi - lo))
-    return latest.withColumn(out, scaled)
+    bounds = latest.groupBy(key).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
+    lo, hi = F.col("_lo"), F.col("_hi")
+    scaled = F.try_divide((F.col(value) - lo) * F.lit(100.0), F.when(hi != lo, hi - lo))
+    return _join_back(latest, bounds, [key]).withColumn(out, scaled).drop("_lo", "_hi")

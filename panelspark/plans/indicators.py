@@ -184,7 +184,8 @@ def promoted_panel(spark: SparkSession, root: str) -> DataFrame:
 
 def production_scores(spark: SparkSession, root: str) -> DataFrame:
     """0-100 scaling of the latest values of every promoted indicator."""
-    latest = panel.latest_rows(promoted_panel(spark, root), key="indicator")
+    promoted = materialize(promoted_panel(spark, root), "promoted-panel")
+    latest = panel.latest_rows(promoted, key="indicator")
     return (panel.minmax_scale(latest, key="indicator")
             .select("indicator", "country", "year", "normalized_value"))
 
@@ -223,7 +224,8 @@ def indicator_year_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_indicator_values(spark: SparkSession, root: str, which: str = "latest") -> DataFrame:
     """Every panel row at each (indicator, country)'s latest year with a value."""
-    return panel.latest_rows(indicator_pull_ingest(spark, root, which))
+    pulled = materialize(indicator_pull_ingest(spark, root, which), "pull-panel")
+    return panel.latest_rows(pulled)
 
 
 def latest_year_by_country(spark: SparkSession, root: str) -> DataFrame:
