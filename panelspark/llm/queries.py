@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelspark.llm.credentials import STRONG, find_secrets
 from panelspark.llm.language import fit_language, predicted_language
 from panelspark.llm.near_duplicates import near_duplicates
 from panelspark.llm.packing import pack_documents
@@ -54,3 +55,22 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     predicted = predicted_language(fit_language(docs.where(_fold(3) != 1)))
     found = docs.select("doc_id", (_fold(3) == 1).alias("held_out"), predicted("text").alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def _span_digests(spans: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """Counts of the base kinds, a checksum of their spans, and all spans as text."""
+    def listed(values: Column) -> Column:
+        return F.array_join(F.transform(values, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    return spans.select("doc_id", *map(count, kinds), F.sha2(listed(base), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document."""
+    found = find_secrets(_table(spark, root, "documents", "doc_id", "text"))
+    return _span_digests(found, tuple(kind.name for kind in STRONG))
