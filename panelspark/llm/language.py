@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.llm.text import array_blocks, lower_ascii
+from panelspark.session import ship_package
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -115,6 +116,7 @@ def fit_language(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
     One stretch of ``TRAINING_CHARS`` characters is taken from a place in each that its
     id decides. Rows with a null text or language take no part.
     """
+    ship_package(docs.sparkSession)
     begin = 1 + F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - TRAINING_CHARS, F.lit(1)))
     found = (docs.where("text is not null and lang is not null").orderBy(F.xxhash64("doc_id")).limit(rows)
              .select(F.substring("text", begin.cast("int"), F.lit(TRAINING_CHARS)).alias("text"), "lang").toArrow())

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from panelspark.llm.graph import connected_components
 from panelspark.llm.text import lower_ascii, mix, random_words, text_blocks, window_hashes, word_hashes, word_spans
-from panelspark.session import materialize
+from panelspark.session import materialize, ship_package
 
 SHINGLE_WORDS = 5
 SAMPLES = 512
@@ -37,7 +37,7 @@ SKETCH_BITS = 1024
 #: Sketches of sets at 0.85 differ in 133 bits on average, with a deviation of 13.
 MOST_DIFFERENT_BITS = 205
 
-_SKETCH = "doc_id long, n_shingles long, set_id binary, bands array<long>, sketch array<long>"
+_SKETCH = "doc_id long, row_key long, n_shingles long, set_id binary, bands array<long>, sketch array<long>"
 _FACTORS = (random_words(21, SAMPLES) >> np.uint64(31)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = random_words(22, SAMPLES).astype(np.uint32)
 _BAND_FACTORS = random_words(23, ROWS)
@@ -82,11 +82,11 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         odd = np.packbits(odd).view(np.int64).reshape(len(sets), -1)
         names = np.stack([[mix(s ^ seed).sum(dtype=np.uint64) for seed in _SET_SEEDS] for s in sets]).astype(np.uint64)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
+            [batch.column(0), batch.column(1), pa.array([len(s) for s in sets], pa.int64()),
              pa.array([n.tobytes() for n in names], pa.binary()),
              pa.array(list(bands.view(np.int64)), pa.list_(pa.int64())),
              pa.array(list(odd), pa.list_(pa.int64()))],
-            ["doc_id", "n_shingles", "set_id", "bands", "sketch"])
+            ["doc_id", "row_key", "n_shingles", "set_id", "bands", "sketch"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,22 +112,24 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """Group documents (doc_id, text) whose shingle sets are at least ``percent`` % similar.
 
-    Returns one row per row of ``docs``: doc_id, n_shingles, component_id (the smallest
-    doc_id reachable over links) and kept (whether that is the row's own id). A null
+    Returns one row per row of ``docs``: doc_id, row_key (a hash of id and text),
+    n_shingles, component_id (the smallest doc_id reachable over links) and kept (whether
+    that is the row's own id). A null
     text, or one without words, has no shingles and is alone. Rows that repeat an id are
     judged by their own texts; a null id never names a component unless it is alone.
     """
-    sketches = materialize(
-        docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(_sketches, _SKETCH), "sketches")
+    ship_package(docs.sparkSession)
+    text = F.coalesce("text", F.lit(""))
+    rows = docs.select("doc_id", F.xxhash64("doc_id", text).alias("row_key"), text.alias("text"))
+    sketches = materialize(rows.mapInArrow(_sketches, _SKETCH), "sketches")
     nodes = materialize(
         sketches.where("n_shingles > 0").groupBy("set_id")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "nodes")
+        .agg(F.min("doc_id").alias("doc_id"), F.min("row_key").alias("row_key"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "nodes")
     entries = nodes.select("set_id", F.explode("bands").alias("bucket"))
     hubs = (entries.groupBy("bucket").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last"))
             .where("hub <> last").drop("last"))
     members = materialize(entries.join(hubs, "bucket"), "members")
-    wanted = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-              .join(nodes.join(members, "set_id", "left_semi").select("doc_id", "set_id"), "doc_id"))
+    wanted = rows.join(nodes.join(members, "set_id", "left_semi").select("row_key", "set_id"), "row_key")
     sets = materialize(wanted.select("set_id", "text").mapInArrow(_sets, "set_id binary, shingles array<long>"), "sets")
 
     sketch_a = nodes.select(F.col("set_id").alias("a"), F.col("sketch").alias("p"))
@@ -155,6 +157,6 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     least = named.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     components = named.join(least, "label").select("set_id", "component_id")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return (sketches.select("doc_id", "n_shingles", "set_id").join(components, "set_id", "left")
-            .select("doc_id", "n_shingles", component.alias("component_id"),
+    return (sketches.select("doc_id", "row_key", "n_shingles", "set_id").join(components, "set_id", "left")
+            .select("doc_id", "row_key", "n_shingles", component.alias("component_id"),
                     F.col("doc_id").eqNullSafe(component).alias("kept")))

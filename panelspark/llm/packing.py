@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.llm.text import text_blocks
-from panelspark.session import materialize
+from panelspark.session import materialize, ship_package
 
 SEQUENCE_LENGTH = 2048
 END_ID = 1
@@ -112,6 +112,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_
     offset (its place in the sequence). Each document ends with ``end_id``; a null text
     is that id alone. Rows that repeat an id are packed separately.
     """
+    ship_package(docs.sparkSession)
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     tokens = materialize(rows.mapInArrow(_tokenize(tokenizer_path, end_id), _TOKENS), "tokens")
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

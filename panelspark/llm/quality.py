@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.llm.text import array_blocks, word_hashes, word_spans
+from panelspark.session import ship_package
 
 #: Labelled documents used for fitting, and good partners drawn for each of them.
 LABELLED_ROWS = 20_000
@@ -107,6 +108,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -
     null and documents without a text take no part. With labels of one kind only, every
     document gets that kind.
     """
+    ship_package(docs.sparkSession)
     drawn = (labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
              .orderBy(F.xxhash64("doc_id")).limit(rows))
     features = F.arrow_udf(lambda t: pa.array(list(_features(t)), pa.list_(pa.float64())), "array<double>")

@@ -12,9 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.llm.credentials import STRONG, find_secrets
+from panelspark.llm.decontamination import find_contamination
 from panelspark.llm.language import fit_language, predicted_language
 from panelspark.llm.near_duplicates import near_duplicates
+from panelspark.llm.neighbours import nearest_neighbours
 from panelspark.llm.packing import pack_documents
+from panelspark.llm.personal_data import KINDS, find_personal_data
+from panelspark.llm.phrases import remove_repeated_phrases
 from panelspark.llm.quality import CUT, fit_quality, quality_score
 
 
@@ -46,7 +50,7 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near duplicates of every document, at a similarity of 85 %."""
-    return near_duplicates(_table(spark, root, "documents", "doc_id", "text"), percent=85)
+    return near_duplicates(_table(spark, root, "documents", "doc_id", "text"), percent=85).drop("row_key")
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
@@ -74,3 +78,25 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in every document."""
     found = find_secrets(_table(spark, root, "documents", "doc_id", "text"))
     return _span_digests(found, tuple(kind.name for kind in STRONG))
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document."""
+    return _span_digests(find_personal_data(_table(spark, root, "documents", "doc_id", "text")), KINDS)
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a benchmark item, as it is or with other values."""
+    return find_contamination(_table(spark, root, "documents", "doc_id", "text"),
+                              _table(spark, root, "benchmark", "item_id", "text")).drop("row_key")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, by inner product."""
+    return nearest_neighbours(_table(spark, root, "embeddings", "vec_id", "embedding"), F.col("vec_id") % 20 == 0)
+
+
+def repeated_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the words of 20-word windows that stand earlier."""
+    left = remove_repeated_phrases(_table(spark, root, "documents", "doc_id", "text"), size=20)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
