@@ -11,9 +11,10 @@ sketches counts the samples in which they differ, which is precise where the sim
 is high, so nearly all pairs below the limit are dropped without reading their sets.
 What is left is confirmed on the full sets.
 
-No bucket is expanded into all its pairs. Equal sets are one node from the start. Each
-bucket first ties its members to its smallest one; only members that are still in
-different components after that are compared with each other.
+No bucket is expanded into all its pairs. Equal sets are one node from the start. In each
+round every bucket ties its members to one of them, chosen anew, so a large group soon
+hangs together. Only members that are still in different components when few such pairs
+are left, or after the last round, are compared with each other.
 """
 
 from __future__ import annotations
@@ -35,7 +36,9 @@ SAMPLES = 512
 BANDS, ROWS = 20, 4
 SKETCH_BITS = 1024
 #: Sketches of sets at 0.85 differ in 133 bits on average, with a deviation of 13.
-MOST_DIFFERENT_BITS = 205
+MOST_DIFFERENT_BITS = 188
+#: Rounds of ties to one member of each bucket, and the open pairs a document may leave for the last step.
+STAR_ROUNDS, PAIRS_FOR_EACH = 2, 5
 
 _SKETCH = "doc_id long, row_key long, n_shingles long, set_id binary, bands array<long>, sketch array<long>"
 _FACTORS = (random_words(21, SAMPLES) >> np.uint64(31)).astype(np.uint32) | np.uint32(1)
@@ -101,6 +104,14 @@ def _different_bits(a: str, b: str) -> Column:
     return reduce(lambda x, y: x + y, words)
 
 
+def _open_pairs(rest: DataFrame) -> int:
+    """How many pairs of a bucket lie in different components."""
+    size = F.col("size").cast("double")
+    inside = rest.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("size"))
+    pairs = inside.groupBy("bucket").agg(((F.sum(size) * F.sum(size) - F.sum(size * size)) / 2).alias("pairs"))
+    return pairs.agg(F.coalesce(F.sum("pairs"), F.lit(0.0))).first()[0]
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     both = (pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
@@ -126,24 +137,30 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         sketches.where("n_shingles > 0").groupBy("set_id")
         .agg(F.min("doc_id").alias("doc_id"), F.min("row_key").alias("row_key"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "nodes")
     entries = nodes.select("set_id", F.explode("bands").alias("bucket"))
-    hubs = (entries.groupBy("bucket").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last"))
-            .where("hub <> last").drop("last"))
-    members = materialize(entries.join(hubs, "bucket"), "members")
+    shared = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1").drop("size")
+    members = materialize(entries.join(shared, "bucket"), "members")
     wanted = rows.join(nodes.join(members, "set_id", "left_semi").select("row_key", "set_id"), "row_key")
     sets = materialize(wanted.select("set_id", "text").mapInArrow(_sets, "set_id binary, shingles array<long>"), "sets")
 
     sketch_a = nodes.select(F.col("set_id").alias("a"), F.col("sketch").alias("p"))
     sketch_b = nodes.select(F.col("set_id").alias("b"), F.col("sketch").alias("q"))
-    stars = (members.where("set_id <> hub").select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct()
-             .join(sketch_a, "a").join(sketch_b, "b").where(_different_bits("p", "q") <= MOST_DIFFERENT_BITS))
-    links = materialize(_confirmed(stars.select("a", "b"), sets, percent), "links")
-    found = connected_components(links)
-
-    labelled = (members.join(found, members.set_id == found.node, "left")
-                .select("bucket", "set_id", F.coalesce("label", "set_id").alias("label")))
-    open_buckets = (labelled.groupBy("bucket").agg(F.min("label").alias("x"), F.max("label").alias("y"))
-                    .where("x <> y").select("bucket"))
-    rest = materialize(labelled.join(open_buckets, "bucket").join(nodes.select("set_id", "sketch", "bands"), "set_id"), "open")
+    links, rest = None, members.withColumn("label", F.col("set_id"))
+    for turn in range(STAR_ROUNDS):
+        hub = F.min_by(F.struct("set_id", "label"), F.xxhash64("set_id", "bucket", F.lit(turn)))
+        stars = (rest.join(rest.groupBy("bucket").agg(hub.alias("hub")), "bucket").where("label <> hub.label")
+                 .select(F.col("hub.set_id").alias("a"), F.col("set_id").alias("b")).distinct()
+                 .join(sketch_a, "a").join(sketch_b, "b").where(_different_bits("p", "q") <= MOST_DIFFERENT_BITS))
+        found = _confirmed(stars.select("a", "b"), sets, percent)
+        links = materialize(links.unionByName(found) if links else found, "links")
+        labels = connected_components(links)
+        labelled = (members.join(labels, members.set_id == labels.node, "left")
+                    .select("bucket", "set_id", F.coalesce("label", "set_id").alias("label")))
+        open_buckets = (labelled.groupBy("bucket").agg(F.min("label").alias("x"), F.max("label").alias("y"))
+                        .where("x <> y").select("bucket"))
+        rest = materialize(labelled.join(open_buckets, "bucket"), "open")
+        if _open_pairs(rest) <= PAIRS_FOR_EACH * sketches.count():
+            break
+    rest = rest.join(nodes.select("set_id", "sketch", "bands"), "set_id")
     left = rest.select("bucket", F.col("set_id").alias("a"), F.col("label").alias("la"), F.col("sketch").alias("p"), F.col("bands").alias("ba"))
     right = rest.select("bucket", F.col("set_id").alias("b"), F.col("label").alias("lb"), F.col("sketch").alias("q"), F.col("bands").alias("bb"))
     first_shared = F.element_at(F.array_intersect("ba", "bb"), 1)
