@@ -17,6 +17,7 @@ from panelspark.llm.language import fit_language, predicted_language
 from panelspark.llm.near_duplicates import near_duplicates
 from panelspark.llm.neighbours import nearest_neighbours
 from panelspark.llm.packing import pack_documents
+from panelspark.llm.passages import remove_repeated_passages
 from panelspark.llm.personal_data import KINDS, find_personal_data
 from panelspark.llm.phrases import remove_repeated_phrases
 from panelspark.llm.quality import CUT, fit_quality, quality_score
@@ -100,3 +101,9 @@ def repeated_phrases(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the words of 20-word windows that stand earlier."""
     left = remove_repeated_phrases(_table(spark, root, "documents", "doc_id", "text"), size=20)
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the bytes of 100-byte strings that stand earlier."""
+    left = remove_repeated_passages(_table(spark, root, "documents", "doc_id", "text"), size=100)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("content", 256).alias("kept_sha256"))
