@@ -4,7 +4,7 @@ A document is the set of its distinct five-word shingles. Documents whose sets h
 Jaccard similarity of at least ``percent`` are linked, and linked documents form a
 component of which the smallest id is kept.
 
-512 MinHash samples describe a set. The first 80, in bands of four, name the buckets in
+1024 MinHash samples describe a set. The first 80, in bands of four, name the buckets in
 which similar sets meet; a pair at 0.85 misses all twenty buckets about once in three
 million. All samples are folded into an odd sketch, a bitmap of parities: the XOR of two
 sketches counts the samples in which they differ, which is precise where the similarity
@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +33,13 @@ from panelspark.llm.text import lower_ascii, mix, random_words, text_blocks, win
 from panelspark.session import materialize, ship_package
 
 SHINGLE_WORDS = 5
-SAMPLES = 512
+SAMPLES = 1024
 BANDS, ROWS = 20, 4
-SKETCH_BITS = 1024
-#: Sketches of sets at 0.85 differ in 133 bits on average, with a deviation of 13.
-MOST_DIFFERENT_BITS = 188
+SKETCH_BITS = 2048
+#: Sketches of sets at 0.85 differ in 265 bits on average, with a deviation of 18.
+MOST_DIFFERENT_BITS = 343
+#: The same for half of the bits: 133 on average, with a deviation of 13.
+MOST_IN_HALF = 192
 #: Rounds of ties to one member of each bucket, and the open pairs a document may leave for the last step.
 STAR_ROUNDS, PAIRS_FOR_EACH = 2, 5
 
@@ -99,9 +102,11 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["set_id", "shingles"])
 
 
-def _different_bits(a: str, b: str) -> Column:
-    words = [F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_BITS // 64)]
-    return reduce(lambda x, y: x + y, words)
+def _sketches_agree(a: str, b: str) -> Column:
+    """Whether two sketches differ in few enough bits; their first halves turn most pairs down."""
+    half = reduce(add, (F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_BITS // 128)))
+    bits = F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+    return (half <= MOST_IN_HALF) & (bits <= MOST_DIFFERENT_BITS)
 
 
 def _open_pairs(rest: DataFrame) -> int:
@@ -149,7 +154,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         hub = F.min_by(F.struct("set_id", "label"), F.xxhash64("set_id", "bucket", F.lit(turn)))
         stars = (rest.join(rest.groupBy("bucket").agg(hub.alias("hub")), "bucket").where("label <> hub.label")
                  .select(F.col("hub.set_id").alias("a"), F.col("set_id").alias("b")).distinct()
-                 .join(sketch_a, "a").join(sketch_b, "b").where(_different_bits("p", "q") <= MOST_DIFFERENT_BITS))
+                 .join(sketch_a, "a").join(sketch_b, "b").where(_sketches_agree("p", "q")))
         found = _confirmed(stars.select("a", "b"), sets, percent)
         links = materialize(links.unionByName(found) if links else found, "links")
         labels = connected_components(links)
@@ -165,7 +170,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     right = rest.select("bucket", F.col("set_id").alias("b"), F.col("label").alias("lb"), F.col("sketch").alias("q"), F.col("bands").alias("bb"))
     first_shared = F.element_at(F.array_intersect("ba", "bb"), 1)
     across = (left.join(right, (left.bucket == right.bucket) & (F.col("a") < F.col("b")) & (F.col("la") != F.col("lb"))
-                        & (_different_bits("p", "q") <= MOST_DIFFERENT_BITS) & (first_shared == left.bucket))
+                        & _sketches_agree("p", "q") & (first_shared == left.bucket))
               .select("a", "b"))
     labels = connected_components(links.unionByName(_confirmed(across, sets, percent)))
 
