@@ -8,8 +8,8 @@ and a running total over the tasks' sums shifts them.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,46 +23,38 @@ from panelspark.session import materialize, ship_package
 
 SEQUENCE_LENGTH = 2048
 END_ID = 1
-#: Words whose ids a task remembers before it starts anew.
-KNOWN_WORDS = 400_000
 
 _TOKENS = "doc_id long, part int, before long, doc_tokens long, ids binary"
 _PIECES = ("doc_id long, start long, length long, token_ids binary, doc_tokens long, sequence_id long, "
            "offset long")
-_UNSAFE_SPACE = re.compile(r" (?:\s|$)")
+#: How byte-level BPE splits text before it merges bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def word_encoder(path: str) -> Callable[[list[str]], list[bytes]]:
+def text_encoder(path: str) -> Callable[[list[str]], list[bytes]]:
     """A function from texts to their ids as little-endian 32-bit integers.
 
-    Byte-level BPE starts a new token at every space that a non-space follows, so a text
-    is the sum of its words with the space before each; each distinct word is encoded
-    once. Texts with other uses of the space are encoded whole.
+    ``path`` is a byte-level BPE tokenizer file whose ids follow the order of its merges,
+    so the vocabulary itself gives tiktoken its ranks, which encodes several times faster.
+    Texts that contain a special token's string go through the tokenizer as it is.
     """
+    import tiktoken
     from tokenizers import Tokenizer
 
-    tokenizer, known = Tokenizer.from_file(path), {}
-
-    def encoded(texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes()
-                for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    with open(path, encoding="utf-8") as file:
+        parts = json.load(file)
+    special = [token["content"] for token in parts["added_tokens"]]
+    shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    letters = shown + [b for b in range(256) if b not in set(shown)]
+    byte_of = {chr(b if i < len(shown) else 256 + i - len(shown)): b for i, b in enumerate(letters)}
+    ranks = {bytes(map(byte_of.__getitem__, token)): rank for token, rank in parts["model"]["vocab"].items()
+             if token not in special}
+    fast = tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    whole = Tokenizer.from_file(path)
 
     def encode(texts: list[str]) -> list[bytes]:
-        if len(known) > KNOWN_WORDS:
-            known.clear()
-        out: list[bytes] = [b""] * len(texts)
-        whole = [i for i, text in enumerate(texts) if _UNSAFE_SPACE.search(text)]
-        for i, ids in zip(whole, encoded([texts[i] for i in whole])):
-            out[i] = ids
-        kept = set(whole)
-        split = {i: text.split(" ") for i, text in enumerate(texts) if i not in kept}
-        heads = [words[0] for words in split.values()]
-        new = list({word for words in split.values() for word in words[1:]}.difference(known))
-        known.update(zip(new, encoded([" " + word for word in new])))
-        find = known.__getitem__
-        for (i, words), head in zip(split.items(), encoded(heads)):
-            out[i] = head + b"".join(map(find, words[1:]))
-        return out
+        return [np.array(whole.encode(text, add_special_tokens=False).ids if any(s in text for s in special)
+                         else fast.encode_ordinary(text), dtype="<u4").tobytes() for text in texts]
 
     return encode
 
@@ -70,7 +62,7 @@ def word_encoder(path: str) -> Callable[[list[str]], list[bytes]]:
 def _tokenize(path: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode, part, before = word_encoder(path), TaskContext.get().partitionId(), 0
+        encode, part, before = text_encoder(path), TaskContext.get().partitionId(), 0
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch, _, _ in text_blocks(batches):
             ids = [x + end for x in encode(batch.column(1).to_pylist())]
