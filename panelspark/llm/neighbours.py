@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from panelspark.session import materialize, ship_package
 
-LINES = 96
+LINES = 128
 #: Share of the lines on which a vector must collide.
 THRESHOLD = 0.6
 #: Share of a block's vectors that is verified for each query at least, and as many times those wanted.
-VERIFIED, TIMES = 0.35, 10
+VERIFIED, TIMES = 0.4, 10
 #: Factor by which a window widens at each step.
 WIDER = 1.15
 BLOCK_VECTORS, BLOCK_QUERIES = 8192, 4096
