@@ -7,15 +7,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Day/month/year text: one or two digit day and month, four-digit year.
-DAY_MONTH_YEAR = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
+DAY_MONTH_YEAR = r"^(\d{1,2})/(\d{1,2})/(\d{4})\z"
 # A whole number written in decimal digits, optionally signed.
-WHOLE_NUMBER = r"^[+-]?\d+$"
+WHOLE_NUMBER = r"^[+-]?\d+\z"
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def country_code(c: str | Column) -> Column:
+    """A code in upper case without white space around it."""
+    return F.upper(F.regexp_replace(_col(c), r"^\s+|\s+\z", ""))
+
+
 def nan_to_null(c: str | Column) -> Column:
     """NaN becomes NULL; every other value, NULL included, is kept."""
     c = _col(c)

@@ -8,8 +8,8 @@ scaled to [0, 1] over the history:
 with 25 changepoints ``s_j`` evenly spaced over the first 80% of the rows, a Laplace
 prior of scale 0.05 on the slope changes, normal priors of scale 10 on the Fourier
 coefficients and of scale 5 on k and m, and a half-normal prior of scale 0.5 on the
-noise. The fit is the posterior mode, found by coordinate descent (soft-thresholding
-for the Laplace terms) alternated with the closed-form noise update. Intervals are
+noise. The fit is the posterior mode: an active-set search gives the exact coefficients
+for a noise level, alternated with the closed-form noise update. Intervals are
 quantiles of simulated paths: future slope changes at the fitted rate with Laplace
 sizes of the fitted mean magnitude, plus Gaussian noise. The simulation seed comes
 from a stable hash of the series key, so results do not depend on scheduling.
@@ -47,8 +47,8 @@ class AdditiveSpec:
     noise_prior: float = 0.5
     interval_width: float = 0.95
     n_samples: int = 1000
-    max_iter: int = 200
-    tol: float = 1e-7
+    max_iter: int = 2_000
+    tol: float = 1e-9
 
 
 def stable_seed(*parts) -> int:
@@ -82,6 +82,39 @@ def _design(t, days, cps, yearly, spec):
     return x
 
 
+def lasso_mode(gram: np.ndarray, xty: np.ndarray, l1: np.ndarray, weight: float,
+               start: np.ndarray) -> tuple[np.ndarray, bool]:
+    """Minimise b'Gb/2 - b'x + weight * sum|b[l1]|, and whether the optimum was reached.
+
+    The signs of the non-zero coefficients fix a linear system. A step that would change
+    a sign stops where the cost is least on the way; at the system's solution the zero
+    coefficient with the steepest slope above ``weight`` joins, until there is none.
+    """
+    def cost(b):
+        return 0.5 * b @ gram @ b - xty @ b + weight * np.abs(b[l1]).sum()
+
+    beta, sign = start.copy(), np.where(l1, np.sign(start), 0.0)
+    for _ in range(100 * len(beta)):
+        active = np.flatnonzero(~l1 | (sign != 0))
+        target = np.zeros_like(beta)
+        target[active] = np.linalg.lstsq(gram[np.ix_(active, active)], xty[active] - weight * sign[active], rcond=1e-14)[0]
+        crossed = np.flatnonzero(l1 & (beta * target < 0))
+        if len(crossed):
+            shares = np.append(beta[crossed] / (beta[crossed] - target[crossed]), 1.0)
+            path = beta + shares[:, None] * (target - beta)
+            path[np.arange(len(crossed)), crossed] = 0.0
+            beta = path[int(np.argmin([cost(b) for b in path]))]
+            sign = np.where(l1, np.sign(beta), 0.0)
+            continue
+        beta = target
+        slope = np.where(l1 & (beta == 0), xty - gram @ beta, 0.0)
+        steepest = int(np.argmax(np.abs(slope)))
+        if abs(slope[steepest]) <= weight * (1 + 1e-7) + 1e-12:
+            return beta, True
+        sign[steepest] = np.sign(slope[steepest])
+    return beta, False
+
+
 def fit(days: np.ndarray, y: np.ndarray, spec: AdditiveSpec = AdditiveSpec(),
         yearly: bool | None = None) -> dict:
     """Posterior-mode parameters for one series (days since 1970, values)."""
@@ -111,28 +144,19 @@ def fit(days: np.ndarray, y: np.ndarray, spec: AdditiveSpec = AdditiveSpec(),
     beta[0] = ys[0]
     gram = x.T @ x
     xty = x.T @ ys
-    diag = np.diag(gram).copy()
     resid = ys - x @ beta
     sigma2 = max(float(resid @ resid) / n, 1e-8)
     converged = False
     it = 0
     for it in range(1, spec.max_iter + 1):
-        old = beta.copy()
-        for j in range(p):
-            if diag[j] <= 0:
-                continue
-            rho = xty[j] - gram[j] @ beta + diag[j] * beta[j]
-            if l1[j]:
-                lam = sigma2 / spec.changepoint_prior
-                beta[j] = np.sign(rho) * max(abs(rho) - lam, 0.0) / diag[j]
-            else:
-                beta[j] = rho / (diag[j] + sigma2 * ridge[j])
+        old = beta
+        beta, exact = lasso_mode(gram + np.diag(sigma2 * ridge), xty, l1, sigma2 / spec.changepoint_prior, old)
         resid = ys - x @ beta
         rss = float(resid @ resid)
         # stationary point in sigma^2 of rss/(2 s2) + n/2 log s2 + s2/(2 prior^2)
         c = 1.0 / spec.noise_prior ** 2
         sigma2 = max((-n + math.sqrt(n * n + 4.0 * c * rss)) / (2.0 * c), 1e-10)
-        if np.max(np.abs(beta - old)) < spec.tol:
+        if exact and np.max(np.abs(beta - old)) < spec.tol:
             converged = True
             break
     return {
@@ -229,7 +253,7 @@ def _fit_rows(batches, spec: AdditiveSpec):
                                                      "deltas", "seasonal", "sigma", "yearly",
                                                      "iterations", "converged")}})
             except Exception as exc:
-                out.append({**base, "status": "failed", "message": str(exc)[:500]})
+                out.append({**base, "status": "failed", "message": str(exc)})
         yield result_frame(out, MODEL_SCHEMA)
 
 
@@ -250,7 +274,10 @@ def _forecast_rows(batches, periods: int, spec: AdditiveSpec):
             if len(row.values) < 2:
                 continue
             days = to_days(row.months)
-            model = fit(days, np.asarray(row.values, float), spec)
+            try:
+                model = fit(days, np.asarray(row.values, float), spec)
+            except (ValueError, np.linalg.LinAlgError):
+                continue  # the table of fits has the series' status and message
             last = pd.Timestamp(max(row.months))
             future = [(last + pd.DateOffset(months=i)).date() for i in range(1, periods + 1)]
             all_days = np.concatenate([np.sort(days), to_days(future)])

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelspark.functions.scalars import month_start, nan_to_null, parse_day_month_year
+from panelspark.functions.scalars import country_code, month_start, nan_to_null, parse_day_month_year
 
 CLEAN_COLUMNS = ["quote_id", "country", "instrument", "source", "quote_date", "value",
                  "received_at"]
@@ -41,7 +41,7 @@ def with_parsed_date(kept: DataFrame) -> DataFrame:
 def clean_columns(parsed: DataFrame) -> DataFrame:
     """Clean-table columns of parsed kept versions: normalized country, parsed date."""
     return parsed.select(
-        "quote_id", F.upper(F.trim("country")).alias("country"), "instrument", "source",
+        "quote_id", country_code("country").alias("country"), "instrument", "source",
         F.col("_date").alias("quote_date"), nan_to_null("value").alias("value"),
         "received_at")
 
@@ -84,17 +84,18 @@ def corrections(raw: DataFrame) -> DataFrame:
     run on the same partitions.
     """
     versions = raw.repartition("quote_id").distinct()
-    later_first = F.struct(F.negative(F.unix_micros(F.col("received_at").cast("timestamp"))), F.col("value"))
-    latest = F.struct(F.col("received_at"), F.col("value"))
+    value = F.col("value")
+    earliest = F.struct("received_at", value.isNull(), ~F.isnan(value), F.negative(value))
+    latest = F.struct("received_at", "value")
     agg = versions.groupBy("quote_id").agg(
         F.count(F.lit(1)).alias("n_versions"),
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
-        F.max_by("value", later_first).alias("_first"),
+        F.min_by("value", earliest).alias("_first"),
         F.max_by("value", latest).alias("_final"),
         F.max_by("country", latest).alias("_country"))
     return agg.where(F.col("n_versions") >= 2).select(
-        "quote_id", F.upper(F.trim("_country")).alias("country"), "n_versions",
+        "quote_id", country_code("_country").alias("country"), "n_versions",
         "first_received", "last_received", nan_to_null("_first").alias("first_value"),
         nan_to_null("_final").alias("final_value"))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelspark.functions.scalars import month_start
+from panelspark.functions.scalars import country_code, month_start
 
 
 def month_stats(clean: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def select_countries(monthly: DataFrame, countries: list[str]) -> DataFrame:
     wanted = sorted({c.strip().upper() for c in countries})
     if not wanted:
         return monthly.limit(0)
-    return monthly.where(F.upper(F.trim("country")).isin(wanted))
+    return monthly.where(country_code("country").isin(wanted))
 
 
 def _by_month(partition: str = "country"):

@@ -126,7 +126,8 @@ def indicator_file_shared_lines(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of extra files sharing identical (country, date, value) lines.
 
     Contents are grouped by the set of files holding them, so each distinct file
-    set expands into its file pairs once, however many contents share it.
+    set expands into its file pairs once, however many contents share it, and row by
+    row: first its files, then for each the files after it.
     """
     rows = tables.indicator_file_rows(spark, root)
     lines = rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"))
@@ -136,12 +137,9 @@ def indicator_file_shared_lines(spark: SparkSession, root: str) -> DataFrame:
                  .agg(F.sort_array(F.collect_set("file_name")).alias("files"))
                  .where(F.size("files") >= 2)
                  .groupBy("files").agg(F.count(F.lit(1)).alias("n")))
-    pairs = file_sets.select(
-        "n", F.explode(F.expr(
-            "flatten(transform(files, (a, i) -> "
-            "transform(slice(files, i + 2, size(files)), b -> named_struct('a', a, 'b', b))))"
-        )).alias("p"))
-    shared = (pairs.groupBy(F.col("p.a").alias("file_a"), F.col("p.b").alias("file_b"))
+    firsts = file_sets.select("n", "files", F.posexplode("files").alias("at", "file_a"))
+    pairs = firsts.select("n", "file_a", F.explode(F.slice("files", F.col("at") + 2, F.size("files"))).alias("file_b"))
+    shared = (pairs.groupBy("file_a", "file_b")
               .agg(F.sum("n").alias("n_shared")))
     la = lines.select(F.col("file_name").alias("file_a"), F.col("n_lines").alias("lines_a"))
     lb = lines.select(F.col("file_name").alias("file_b"), F.col("n_lines").alias("lines_b"))

@@ -54,11 +54,13 @@ def load_indicator_pulls(spark: SparkSession, root: str, store: str) -> DataFram
         _path(store, "reports", "unmapped_labels"))
     ind.load_report_of_pull(annotated, tables.indicator_catalog(spark, root)).write \
         .mode("overwrite").parquet(_path(store, "reports", "indicator_load"))
-    return read_panel(spark, _path(store, "panel"), "indicator_id", list(panel.columns))
+    return read_panel(_path(store, "panel"), panel)
 
 
-def read_panel(spark: SparkSession, path: str, key: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+def read_panel(path: str, like: DataFrame) -> DataFrame:
+    """A stored panel with the columns and types of ``like``, so that a key of digits
+    stays text and an empty panel can be read."""
+    return like.sparkSession.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
 def load_indicator_files(spark: SparkSession, root: str, store: str) -> DataFrame:
@@ -70,7 +72,7 @@ def load_indicator_files(spark: SparkSession, root: str, store: str) -> DataFram
     files.write_indicators(panel, _path(store, "file_panel"))
     indicators.file_quarantine(rows, aliases).write.mode("overwrite").parquet(
         _path(store, "file_quarantine"))
-    loaded = spark.read.parquet(_path(store, "file_panel")).select(*panel.columns)
+    loaded = read_panel(_path(store, "file_panel"), panel)
     dups = (loaded.groupBy("indicator", "country", "year").agg(F.count(F.lit(1)).alias("_n"))
             .groupBy("indicator").agg(F.count(F.lit(1)).alias("n_keys"),
                                       F.count_if(F.col("_n") > 1).alias("dup_keys")))
@@ -139,7 +141,9 @@ def ingest_quotes(spark: SparkSession, root: str, store: str) -> DataFrame:
     run = uuid.uuid4().hex[:12]
     raw.write.mode("overwrite").parquet(f"{stream.log_path(table)}/batch=run-{run}")
     checked = quotes.checked_versions(stream.read_log(spark, table))
-    checked.write.mode("overwrite").partitionBy("status").parquet(_path(table, "kept"))
+    # Both statuses are replaced together: a corrected quote leaves the quarantine.
+    (checked.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("status").parquet(_path(table, "kept")))
     kept = spark.read.parquet(_path(table, "kept"))
     stored = quotes.clean_columns(kept.where(F.col("status") == "clean"))
     bad = kept.where(F.col("status") == "quarantine").select(*quotes.CLEAN_COLUMNS)

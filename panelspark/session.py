@@ -7,8 +7,9 @@ session built by ``spark-submit`` instead.
 
 Jobs that write tables or cut lineage need a folder every executor can reach.
 They take it from the session: ``panelspark.store.dir`` when set, otherwise a
-``panelspark-store`` folder under ``spark.checkpoint.dir``. Only when neither is
-set (a laptop or a test) does ``store_dir`` make a fresh temporary folder.
+``panelspark-store`` folder under ``spark.checkpoint.dir``. Only a local session may
+leave both unset; it gets a fresh temporary folder. Intermediate tables are removed
+when the session's JVM ends.
 """
 
 from __future__ import annotations
@@ -47,13 +48,20 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+def _local_folder(spark: SparkSession, prefix: str) -> str:
+    """A new temporary folder, which only a session on one machine can share."""
+    if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+        raise ValueError(f"set spark.checkpoint.dir or {STORE_CONF} to storage that every executor reaches")
+    return tempfile.mkdtemp(prefix=prefix)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, creating a private one only if unset."""
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if not current:
-        current = tempfile.mkdtemp(prefix="panelspark-ckpt-")
+        current = _local_folder(spark, "panelspark-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
     return current
@@ -67,12 +75,11 @@ def store_dir(spark: SparkSession, name: str) -> str:
         if ckpt:
             root = ckpt.rstrip("/") + "/panelspark-store"
     if not root:
-        root = tempfile.mkdtemp(prefix="panelspark-store-")
+        root = _local_folder(spark, "panelspark-store-")
         spark.conf.set(STORE_CONF, root)
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-
 def materialize(df, name: str):
     """Write ``df`` once under the shared store and return it read back.
 
@@ -84,8 +91,16 @@ def materialize(df, name: str):
     spark = df.sparkSession
     path = store_dir(spark, name)
     df.write.mode("overwrite").parquet(path)
+    _remove_at_exit(spark, path)
     return spark.read.parquet(path)
 
+
+def _remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Let Hadoop's file system delete a table of this run when the JVM ends."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
+from panelspark.functions.scalars import country_code
 from panelspark.operators import quotes, series
 
 QUOTE_SCHEMA = StructType([
@@ -72,7 +73,7 @@ def _handle_batch(table_dir: str, with_monthly: bool):
         if not with_monthly:
             return
         log = read_log(spark, table_dir)
-        norm = F.upper(F.trim("country"))
+        norm = country_code("country")
         # countries of every version of this batch's quote ids: a correction may move
         # a quote from one country to another, and both must be recomputed
         ids = batch.select("quote_id").distinct()
