@@ -110,5 +110,6 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     shifts = (tokens.groupBy("part").agg(F.sum("doc_tokens").alias("total"))
               .select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("shift")))
-    placed = tokens.join(shifts, "part").select("doc_id", (F.col("before") + F.col("shift")).alias("at"), "ids")
+    # The shifts are one row for each task that tokenized, so they are small at any scale.
+    placed = tokens.join(F.broadcast(shifts), "part").select("doc_id", (F.col("before") + F.col("shift")).alias("at"), "ids")
     return placed.mapInArrow(_cut(length), _PIECES)
