@@ -312,7 +312,10 @@ def _backtest_rows(batches, horizon: int, spec: AdditiveSpec):
             if train.sum() < 2 or not test.any():
                 continue
             yearly = (days.max() - days.min()) >= 2 * 365
-            model = fit(days[train], values[train], spec, yearly=yearly)
+            try:
+                model = fit(days[train], values[train], spec, yearly=yearly)
+            except (ValueError, np.linalg.LinAlgError):
+                continue  # other series and cutoffs go on
             _, _, yhat, lo, hi = predict(model, days[test], stable_seed(row.country, row.cutoff),
                                          spec)
             frames.append(pd.DataFrame({

@@ -145,27 +145,33 @@ def _one_step_error(monthly: DataFrame, prediction, n: int = TAIL_MONTHS) -> Dat
                       F.bround(F.sqrt("_mse"), 2).alias("rmse"))
 
 
-def random_walk_one_step_error(spark: SparkSession, root: str) -> DataFrame:
-    """One-step error of the random walk over each series' last 72 months."""
+def _random_walk_error(monthly: DataFrame) -> DataFrame:
     w = (Window.partitionBy("country").orderBy("month")
          .rowsBetween(Window.unboundedPreceding, -1))
-    pred = F.last("mean_value", ignorenulls=True).over(w)
-    return _one_step_error(stored_monthly_spread_means(spark, root), pred)
+    return _one_step_error(monthly, F.last("mean_value", ignorenulls=True).over(w))
 
 
-def seasonal_naive_one_step_error(spark: SparkSession, root: str) -> DataFrame:
-    """One-step error of the seasonal random walk (same month, nearest earlier year)."""
+def _seasonal_error(monthly: DataFrame) -> DataFrame:
     w = (Window.partitionBy("country", F.month("month")).orderBy("month")
          .rowsBetween(Window.unboundedPreceding, -1))
-    pred = F.last("mean_value", ignorenulls=True).over(w)
-    return _one_step_error(stored_monthly_spread_means(spark, root), pred)
+    return _one_step_error(monthly, F.last("mean_value", ignorenulls=True).over(w))
+
+
+def random_walk_one_step_error(spark: SparkSession, root: str) -> DataFrame:
+    """One-step error of the random walk over each series' last 72 months."""
+    return _random_walk_error(stored_monthly_spread_means(spark, root))
+
+
+def seasonal_naive_one_step_error(spark: SparkSession, root: str) -> DataFrame:
+    """One-step error of the seasonal random walk (same month, nearest earlier year)."""
+    return _seasonal_error(stored_monthly_spread_means(spark, root))
 
 
 def naive_model_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Random walk against seasonal random walk, per country."""
-    rw = random_walk_one_step_error(spark, root).select("country", F.col("rmse").alias("rw_rmse"))
-    sn = seasonal_naive_one_step_error(spark, root).select(
-        "country", F.col("rmse").alias("seasonal_rmse"))
+    monthly = stored_monthly_spread_means(spark, root)
+    rw = _random_walk_error(monthly).select("country", F.col("rmse").alias("rw_rmse"))
+    sn = _seasonal_error(monthly).select("country", F.col("rmse").alias("seasonal_rmse"))
     both = rw.join(sn, "country", "full")
     a, b = F.col("rw_rmse"), F.col("seasonal_rmse")
     better = (F.when(b.isNull() | (a < b), F.lit("random_walk"))

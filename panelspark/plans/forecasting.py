@@ -23,16 +23,15 @@ def _valued(spark: SparkSession, root: str) -> DataFrame:
     return series.valued_series(stored_monthly_spread_means(spark, root))
 
 
-def _regular(spark: SparkSession, root: str) -> DataFrame:
+def _regular(monthly: DataFrame) -> DataFrame:
     """Gap-free monthly series for seasonal ARIMA: empty months filled forward,
     leading empty months dropped."""
-    filled = series.fill_forward(stored_monthly_spread_means(spark, root))
-    return (filled.where(F.col("filled_value").isNotNull())
+    return (series.fill_forward(monthly).where(F.col("filled_value").isNotNull())
             .select("country", "month", F.col("filled_value").alias("value")))
 
 
 def _sarima_arrays(spark: SparkSession, root: str) -> DataFrame:
-    return series.series_arrays(_regular(spark, root))
+    return series.series_arrays(_regular(stored_monthly_spread_means(spark, root)))
 
 
 def additive_fit(spark: SparkSession, root: str) -> DataFrame:
@@ -146,16 +145,21 @@ def residual_diagnostics(spark: SparkSession, root: str,
 
 
 def sarima_backtest(spark: SparkSession, root: str, grid: DataFrame | None = None) -> DataFrame:
-    """Rolling-origin backtest of each series' selected order, with horizon metrics."""
-    valued = _valued(spark, root)
-    arrays = _sarima_arrays(spark, root)
-    preds = materialize(sarima.backtest(arrays, backtest.cutoffs(valued),
-                                        _stored_best(arrays, grid)), "sarima-backtest")
+    """Rolling-origin backtest of each series' selected order, with horizon metrics.
+
+    Models are fitted on gap-free series, but only months with an observed mean are scored.
+    """
+    monthly = stored_monthly_spread_means(spark, root)
+    valued, arrays = series.valued_series(monthly), series.series_arrays(_regular(monthly))
+    preds = sarima.backtest(arrays, backtest.cutoffs(valued), _stored_best(arrays, grid))
+    preds = materialize(preds.join(valued, ["country", "month"], "left_semi"), "sarima-backtest")
     return backtest.horizon_metrics(preds, with_coverage=True)
 
 
-def model_holdout_comparison(spark: SparkSession, root: str, months: int = 12) -> DataFrame:
+def model_holdout_comparison(spark: SparkSession, root: str, months: int = 12,
+                             grid: DataFrame | None = None) -> DataFrame:
     """Random walk, seasonal random walk, straight line, additive model and seasonal
     ARIMA fitted without the last ``months`` months and ranked on them by RMSE."""
-    return holdout.compare_models(_sarima_arrays(spark, root), sarima.grid_candidates(),
-                                  months)
+    monthly = stored_monthly_spread_means(spark, root)
+    return holdout.compare_models(series.valued_series(monthly), _regular(monthly),
+                                  grid if grid is not None else sarima.order_grid(spark), months)

@@ -39,6 +39,34 @@ def _path(store: str, *parts: str) -> str:
     return "/".join([store.rstrip("/"), *parts])
 
 
+def import_files(spark: SparkSession, root: str, *, catalog: str | None = None, aliases: str | None = None,
+                 ignored: str | None = None, pages: str | None = None, indicator_files: str | None = None,
+                 spreads: str | None = None) -> None:
+    """Store raw files as the tables in ``root`` that all other jobs and queries read.
+
+    ``catalog``, ``aliases`` and ``ignored`` are tab-separated lookups, ``pages`` a folder of
+    saved API pages (their indicators are looked up in the catalog), ``indicator_files`` a tree
+    of CSV files and ``spreads`` CSV files of country, day and value. Tables whose files are
+    not given stay as they are.
+    """
+    def store(table: DataFrame, name: str) -> None:
+        table.write.mode("overwrite").parquet(tables.table_path(root, name))
+
+    lookups = {"indicator_catalog": (catalog, "category string, indicator_id string, weight double, "
+                                              "higher_is_better boolean"),
+               "country_alias": (aliases, "country_code string, country_name string"),
+               "ignore_names": (ignored, "name string")}
+    for name, (path, schema) in lookups.items():
+        if path:
+            store(files.read_lookup(spark, path, schema), name)
+    if pages:
+        store(files.read_indicator_pages(spark, pages, tables.indicator_catalog(spark, root)), "indicator_obs")
+    if indicator_files:
+        store(files.read_indicator_files(spark, indicator_files), "indicator_file_rows")
+    if spreads:
+        store(files.read_spread_quotes(spark, spreads), "spread_quotes")
+
+
 def load_indicator_pulls(spark: SparkSession, root: str, store: str) -> DataFrame:
     """Store the cleaned panel of the current pulls, replacing only the indicators
     loaded in this run, plus the unmapped-label report and the per-indicator status.

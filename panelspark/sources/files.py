@@ -38,22 +38,26 @@ def read_lookup(spark: SparkSession, path: str, schema: StructType | str) -> Dat
 def read_indicator_pages(spark: SparkSession, location: str, catalog: DataFrame) -> DataFrame:
     """Saved API pages under ``location`` as observation rows of catalog indicators.
 
-    Each file is one JSON page; pages are parsed with ``from_json`` and their records
-    exploded in the JVM. ``fetched_at`` is the file's modification time, and
-    ``pull_id`` a hash of the indicator and that time, so re-fetches stay apart.
+    Each file is one JSON page, and the pages of one pull share a folder, so a re-fetch
+    belongs in a folder of its own. ``pull_id`` is a hash of the indicator and the folder,
+    ``fetched_at`` the time at which the folder's last page was saved.
     """
     pages = (spark.read.option("recursiveFileLookup", "true")
              .text(location, wholetext=True)
-             .select("value", F.col("_metadata.file_modification_time").alias("fetched_at")))
+             .select("value", F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")))
+    saved = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(location)
+             .groupBy(F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder"))
+             .agg(F.max("modificationTime").alias("fetched_at")))
+    pages = pages.join(saved, "folder")
     body = F.from_json(F.col("value"), "array<string>")
     records = F.from_json(F.element_at(body, 2), f"array<{PAGE_RECORD.simpleString()}>")
-    rows = pages.select("fetched_at", F.explode(records).alias("r"))
+    rows = pages.select("folder", "fetched_at", F.explode(records).alias("r"))
     obs = rows.select(
         F.col("r.indicator.id").alias("indicator_id"),
         F.col("r.country.value").alias("country_name"),
         F.col("r.date").alias("date"), nan_to_null("r.value").alias("value"),
-        F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"))
-    obs = obs.withColumn("pull_id", F.xxhash64("indicator_id", "fetched_at"))
+        F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"), "folder")
+    obs = obs.withColumn("pull_id", F.xxhash64("indicator_id", "folder"))
     ids = catalog.select("indicator_id").distinct()
     return obs.join(ids, "indicator_id", "left_semi").select(
         "pull_id", "indicator_id", "country_name", "date", "value", "fetched_at")
@@ -96,6 +100,19 @@ def read_series_csv(spark: SparkSession, path: str, schema: str = SERIES_SCHEMA)
     return spark.read.csv(path, schema=schema, header=True)
 
 
+def read_spread_quotes(spark: SparkSession, path: str) -> DataFrame:
+    """Spread panel CSVs as rows of ``spread_quotes``.
+
+    A country has one quote a day. Its id is a hash of the two, and it was received when its
+    file was saved, so a value in a newer file corrects that of an older one.
+    """
+    panel = read_series_csv(spark, path)
+    return panel.select(
+        F.xxhash64("country", "date").alias("quote_id"), "country", F.lit(None).cast("string").alias("instrument"),
+        F.lit("file").alias("source"), F.col("date").alias("quote_date"), "value",
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"))
+
+
 def write_indicators(panel: DataFrame, path: str, key: str = "indicator",
                      files_per_key: int = 16) -> None:
     """Write the panel partitioned by indicator, replacing only the indicators present

@@ -62,7 +62,7 @@ def quarantine_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def monthly_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """Monthly means maintained by the stream."""
-    df = spark.read.parquet(monthly_path(table_dir))
+    df = spark.read.parquet(monthly_path(table_dir)).where(F.col("month").isNotNull())
     return df.select("country", "month", "mean_value", "n_values")
 
 
@@ -78,13 +78,15 @@ def _handle_batch(table_dir: str, with_monthly: bool):
         # a quote from one country to another, and both must be recomputed
         ids = batch.select("quote_id").distinct()
         touched = [r.c for r in log.join(ids, "quote_id", "left_semi")
-                   .select(norm.alias("c")).distinct().collect()]
+                   .select(norm.alias("c")).distinct().collect() if r.c is not None]
         if not touched:
             return
         ids_t = log.where(norm.isin(touched)).select("quote_id").distinct()
         versions = log.join(ids_t, "quote_id", "left_semi")
         clean = quotes.clean_quotes(versions).where(F.col("country").isin(touched))
-        monthly = series.monthly_means(clean)
+        # a row without a month replaces what a country had that lost its last quote
+        marks = spark.createDataFrame([(c,) for c in touched], "country string")
+        monthly = series.monthly_means(clean).unionByName(marks, allowMissingColumns=True)
         (monthly.repartition("country").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("country").parquet(monthly_path(table_dir)))
