@@ -19,9 +19,12 @@ from pyspark.sql import DataFrame
 from panelspark.llm.repeats import (
     ENTRIES, LATER, MIXED, SHARED, Rolling, anchor_places, compare_blocks, covered, entries, first_places, in_blocks,
     ordered, states_of, text_of, told_keys, window_starts)
+from panelspark.llm.text import random_words
 from panelspark.session import ship_package
 
 PHRASE_BYTES = 32
+#: Marks keys of segments: one of a single window must not pass for that window where it stands in other text.
+_SEGMENT = random_words(33, 1)[0]
 
 _REST = "doc_id long, n_bytes long, n_removed long, n_spans long, content binary"
 
@@ -57,7 +60,8 @@ def block_segments(docs: pa.Table, size: int) -> tuple[Segments, np.ndarray]:
             new = np.flatnonzero((places[1:] != places[:-1]) | (windows[1:] != windows[:-1] + 1)) + 1
             new = np.append(0, new)
             starts, counts = windows[new], np.diff(np.append(new, len(windows)))
-            parts.append((starts + base, counts, phrases[places[new]], rolling.between(starts, starts + counts + size - 1)))
+            contents = rolling.between(starts, starts + counts + size - 1) ^ _SEGMENT
+            parts.append((starts + base, counts, phrases[places[new]], contents))
         base += len(data)
     none = np.zeros(0, dtype=np.int64)
     joined = [np.concatenate(x) for x in zip(*parts)] if parts else [none, none, none.view(np.uint64), none.view(np.uint64)]
