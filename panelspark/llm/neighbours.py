@@ -6,7 +6,8 @@ line whose window holds it. Vectors that collide on enough lines are verified by
 inner product, until as many as wanted have been verified.
 
 Largest inner products are nearest points once each vector gets one more coordinate that
-brings all to the same length, so norms may differ.
+brings all to the same length. That coordinate must stay small, or it drowns the distances,
+so vectors are indexed by ranges of their norm and each range is searched.
 """
 
 from __future__ import annotations
@@ -21,20 +22,40 @@ from panelspark.session import materialize, ship_package
 LINES = 128
 #: Share of the lines on which a vector must collide.
 THRESHOLD = 0.6
-#: Share of a block's vectors that is verified for each query at least, and as many times those wanted.
+#: Share of a range's vectors that is verified for each query at least, and as many times those wanted.
 VERIFIED, TIMES = 0.4, 10
 #: Factor by which a window widens at each step.
 WIDER = 1.15
+#: Largest norm of a range, as a multiple of its smallest.
+NORM_RANGE = 1.25
 BLOCK_VECTORS, BLOCK_QUERIES = 8192, 4096
 
 _FOUND = "query_id long, vec_id long, score double"
 
 
+def norms(vectors: np.ndarray) -> np.ndarray:
+    """Lengths of vectors other than zero, also where their squares are out of range."""
+    most = np.abs(vectors).max(axis=1)
+    return most * np.linalg.norm(vectors / most[:, None], axis=1)
+
+
+def norm_ranges(lengths: np.ndarray) -> list[np.ndarray]:
+    """Places of the vectors in each range of norms, the longest first."""
+    order = np.argsort(-lengths, kind="stable")
+    falling, start, out = -lengths[order], 0, []
+    while start < len(order):
+        end = int(np.searchsorted(falling, falling[start] / NORM_RANGE, side="right"))
+        out.append(order[start:end])
+        start = end
+    return out
+
+
 class CollisionIndex:
-    """Sorted projections of one block of vectors."""
+    """Sorted projections of vectors with similar norms, for queries of length 1."""
 
     def __init__(self, vectors: np.ndarray, seed: int = 5):
-        self.vectors, self.size = vectors, len(vectors)
+        self.size = len(vectors)
+        vectors = vectors / norms(vectors).max()
         squares = (vectors**2).sum(axis=1)
         self.lines = np.random.default_rng(seed).normal(size=(vectors.shape[1] + 1, LINES))
         lifted = np.column_stack([vectors, np.sqrt(np.maximum(squares.max() - squares, 0))])
@@ -46,11 +67,11 @@ class CollisionIndex:
             self.ranks[line, ids] = np.arange(self.size)
 
     def candidates(self, query: np.ndarray, wanted: int) -> np.ndarray:
-        """At least ``wanted`` vectors of the block, those that collide most with the query."""
+        """At least ``wanted`` of the vectors, those that collide most with the query."""
         if wanted >= self.size:
             return np.arange(self.size)
         centre, need = query @ self.lines[:-1], int(np.ceil(THRESHOLD * LINES))
-        width = np.linalg.norm(query)
+        width = 1.0
         while True:
             low = np.array([np.searchsorted(s, c - width) for s, c in zip(self.sorted, centre)])
             high = np.array([np.searchsorted(s, c + width, "right") for s, c in zip(self.sorted, centre)])
@@ -67,10 +88,11 @@ def _search(count: int):
         out = []
         if len(ids) and len(asked):
             x = np.stack(vectors["v"].to_numpy()).astype(np.float64)
-            index = CollisionIndex(x)
-            wanted = max(TIMES * count, int(VERIFIED * len(ids)))
-            for name, q in zip(asked, np.stack(queries["v"].to_numpy()).astype(np.float64)):
-                near = index.candidates(q, wanted)
+            ranges = [(places, CollisionIndex(x[places])) for places in norm_ranges(norms(x))]
+            y = np.stack(queries["v"].to_numpy()).astype(np.float64)
+            for name, q, unit in zip(asked, y, y / norms(y)[:, None]):
+                near = np.concatenate([places[index.candidates(unit, max(TIMES * count, int(VERIFIED * len(places))))]
+                                       for places, index in ranges])
                 near = near[ids[near] != name]
                 score = x[near] @ q
                 if len(near) > count:
