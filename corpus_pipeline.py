@@ -31,8 +31,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    kept = near_duplicates(docs).where("kept").groupBy("row_key").agg(F.lit(True).alias("found"))
+    """One document of each group of near duplicates (80 % similar), the one with the smallest id."""
+    kept = near_duplicates(docs, percent=80).where("kept").groupBy("row_key").agg(F.lit(True).alias("found"))
     keyed = docs.withColumn("_row_key", _row_key())
     return keyed.join(kept, keyed["_row_key"] == kept["row_key"], "left_semi").dropDuplicates(["_row_key"]).drop("_row_key")
 

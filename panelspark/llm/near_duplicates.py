@@ -6,7 +6,7 @@ component of which the smallest id is kept.
 
 1024 MinHash samples describe a set. The first 80, in bands of four, name the buckets in
 which similar sets meet; a pair at 0.85 misses all twenty buckets about once in three
-million. All samples are folded into an odd sketch, a bitmap of parities: the XOR of two
+million, one at 0.8 about once in 38,000. All samples are folded into an odd sketch, a bitmap of parities: the XOR of two
 sketches counts the samples in which they differ, which is precise where the similarity
 is high, so nearly all pairs below the limit are dropped without reading their sets.
 What is left is confirmed on the full sets.
@@ -36,10 +36,8 @@ SHINGLE_WORDS = 5
 SAMPLES = 1024
 BANDS, ROWS = 20, 4
 SKETCH_BITS = 2048
-#: Sketches of sets at 0.85 differ in 265 bits on average, with a deviation of 18.
-MOST_DIFFERENT_BITS = 343
-#: The same for half of the bits: 133 on average, with a deviation of 13.
-MOST_IN_HALF = 192
+#: Standard deviations above the average in which sketches at the limit may differ, in all bits and in half of them.
+DEVIATIONS, DEVIATIONS_IN_HALF = 4.17, 4.93
 #: Rounds of ties to one member of each bucket, and the open pairs a document may leave for the last step.
 STAR_ROUNDS, PAIRS_FOR_EACH = 2, 5
 
@@ -102,11 +100,24 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["set_id", "shingles"])
 
 
-def _sketches_agree(a: str, b: str) -> Column:
+def most_different(bits: int, percent: int, deviations: float) -> int:
+    """In how many of the given ``bits`` the sketches of sets at ``percent`` % may differ.
+
+    A sample that differs flips two random bits, so the chance that one bit, or one of two,
+    stays even is a power of the number of samples.
+    """
+    same = percent / 100
+    one, two = ((same + (1 - same) * (1 - 2 * k / SKETCH_BITS) ** 2) ** SAMPLES for k in (1, 2))
+    variance = (bits + bits * (bits - 1) * two - (bits * one) ** 2) / 4
+    return int(bits * (1 - one) / 2 + deviations * max(variance, 0) ** 0.5)
+
+
+def _sketches_agree(a: str, b: str, percent: int) -> Column:
     """Whether two sketches differ in few enough bits; their first halves turn most pairs down."""
     half = reduce(add, (F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_BITS // 128)))
     bits = F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
-    return (half <= MOST_IN_HALF) & (bits <= MOST_DIFFERENT_BITS)
+    return ((half <= most_different(SKETCH_BITS // 2, percent, DEVIATIONS_IN_HALF))
+            & (bits <= most_different(SKETCH_BITS, percent, DEVIATIONS)))
 
 
 def _open_pairs(rest: DataFrame) -> int:
@@ -154,7 +165,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         hub = F.min_by(F.struct("set_id", "label"), F.xxhash64("set_id", "bucket", F.lit(turn)))
         stars = (rest.join(rest.groupBy("bucket").agg(hub.alias("hub")), "bucket").where("label <> hub.label")
                  .select(F.col("hub.set_id").alias("a"), F.col("set_id").alias("b")).distinct()
-                 .join(sketch_a, "a").join(sketch_b, "b").where(_sketches_agree("p", "q")))
+                 .join(sketch_a, "a").join(sketch_b, "b").where(_sketches_agree("p", "q", percent)))
         found = _confirmed(stars.select("a", "b"), sets, percent)
         links = materialize(links.unionByName(found) if links else found, "links")
         labels = connected_components(links)
@@ -170,7 +181,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     right = rest.select("bucket", F.col("set_id").alias("b"), F.col("label").alias("lb"), F.col("sketch").alias("q"), F.col("bands").alias("bb"))
     first_shared = F.element_at(F.array_intersect("ba", "bb"), 1)
     across = (left.join(right, (left.bucket == right.bucket) & (F.col("a") < F.col("b")) & (F.col("la") != F.col("lb"))
-                        & _sketches_agree("p", "q") & (first_shared == left.bucket))
+                        & _sketches_agree("p", "q", percent) & (first_shared == left.bucket))
               .select("a", "b"))
     labels = connected_components(links.unionByName(_confirmed(across, sets, percent)))
 
