@@ -142,11 +142,12 @@ def _powers(base: int, count: int) -> np.ndarray:
 
 
 class Rolling:
-    """Hashes of all byte strings of a text, from sums over its prefixes."""
+    """Hashes of all byte strings of a text, or of all runs of 64-bit codes, from sums over prefixes."""
 
     def __init__(self, data: np.ndarray):
         self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_CODES[data] * _powers(_STEP, len(data)), out=self.sums[1:])
+        codes = _BYTE_CODES[data] if data.dtype == np.uint8 else data
+        np.cumsum(codes * _powers(_STEP, len(data)), out=self.sums[1:])
         self.back = _powers(_BACK, len(data) + 1)
 
     def every(self, size: int) -> np.ndarray:
