@@ -1,11 +1,11 @@
 """Secrets in text, found with Spark SQL functions alone.
 
 Strong forms (an assignment to a secret's name, an access key, a long hexadecimal string)
-are reported wherever they stand. A weak candidate, a long mixed token, is reported only
-where the other parts of a credential stand near it: something that names an account and
+are reported wherever they stand. A weak candidate, a mixed token or the value of a password
+or key, is reported only where the other parts of a credential stand near it: something that names an account and
 something that names an endpoint. Parts are linked by an interval join: positions fall in
-cells as wide as the scope, each cell keeps only the first and last part of each kind, and
-a candidate meets its own cell and the two beside it. So no text gives all pairs of parts.
+cells as wide as the scope, each cell keeps only the first start and last end of each kind,
+and a candidate meets the cells it covers and the two beside them. So no text gives all pairs of parts.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from panelspark.session import materialize
 
-#: Code points within which the parts of one credential stand.
+#: Most code points between the parts of one credential.
 SCOPE = 300
 
 _SPANS = "array<struct<start:int,place:int,end:int,kind:string>>"
@@ -41,6 +41,12 @@ STRONG = (
 CANDIDATE = SpanKind("linked", r"(?<![A-Za-z0-9+/_=-])(?=[a-z+/_=-]*[A-Z0-9])[A-Za-z0-9+/_=-]{32,}")
 ACCOUNT = SpanKind("account", r"""(?i:user(?:name)?|login|client_?id|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,}""")
 ENDPOINT = SpanKind("endpoint", r"""(?:https?://|(?i:host|endpoint|server)["']?\x20*[:=]\x20*["']?)[A-Za-z0-9][A-Za-z0-9_.:/-]{3,}""")
+_VALUE = r"""(?i:pass(?:word|wd|phrase)?|pwd|key)["']?\x20*[:=]\x20*["']?[^\s"',;]{4,}"""
+#: Letters and digits, but no date.
+_MIXED = (r"(?<![A-Za-z0-9+/_-])(?!\d{4}-\d\d-\d\d)(?=[0-9+/_-]*[A-Za-z])(?=[A-Za-z+/_-]*[0-9])"
+          r"[A-Za-z0-9+/_-]{8,31}(?![A-Za-z0-9+/_-])")
+#: Accounts and endpoints are matched too, but outside the group, so that their own text is no candidate.
+SHORT = SpanKind("linked", f"{ACCOUNT.pattern}|{ENDPOINT.pattern}|{STRONG[1].pattern}|({_VALUE}|{_MIXED})", 1)
 
 
 def spans_of(text: Column, kind: SpanKind, place: int) -> Column:
@@ -71,12 +77,12 @@ def spans_of(text: Column, kind: SpanKind, place: int) -> Column:
 
 def _linked(parts: DataFrame, scope: int) -> DataFrame:
     """Of the parts (row_key, start, place, end, kind), the candidates near both other kinds."""
-    cell = F.floor(F.col("start") / scope)
-    near = (parts.where(F.col("kind") != CANDIDATE.name).groupBy("row_key", "kind", cell.alias("cell"))
-            .agg(F.min("start").alias("first"), F.max("start").alias("last")).withColumnRenamed("kind", "other"))
+    first_cell, last_cell = F.floor(F.col("start") / scope), F.floor(F.col("end") / scope)
+    near = (parts.where(F.col("kind") != CANDIDATE.name).withColumn("cell", F.explode(F.sequence(first_cell, last_cell)))
+            .groupBy("row_key", "kind", "cell").agg(F.min("start").alias("first"), F.max("end").alias("last")).withColumnRenamed("kind", "other"))
     wanted = (parts.where(F.col("kind") == CANDIDATE.name)
-              .withColumn("cell", F.explode(F.array(cell - 1, cell, cell + 1))))
-    close = (F.abs(F.col("first") - F.col("start")) <= scope) | (F.abs(F.col("last") - F.col("start")) <= scope)
+              .withColumn("cell", F.explode(F.sequence(first_cell - 1, last_cell + 1))))
+    close = (F.col("first") - F.col("end") <= scope) & (F.col("start") - F.col("last") <= scope)
     span = F.struct("start", "place", "end", "kind")
     return (wanted.join(near, ["row_key", "cell"]).where(close).groupBy("row_key", span.alias("span"))
             .agg(F.max(F.col("other") == ACCOUNT.name).alias("a"), F.max(F.col("other") == ENDPOINT.name).alias("b"))
@@ -94,8 +100,8 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     strong = F.concat(*(spans_of(text, kind, place) for place, kind in enumerate(STRONG)))
     accounts = F.concat(spans_of(text, ACCOUNT, 0),
                         F.transform(spans_of(text, STRONG[1], 0), lambda s: s.withField("kind", F.lit(ACCOUNT.name))))
-    parts = F.when(text.rlike(CANDIDATE.pattern) & text.rlike(ENDPOINT.pattern),
-                   F.concat(spans_of(text, CANDIDATE, len(STRONG)), accounts, spans_of(text, ENDPOINT, 0)))
+    parts = F.when(text.rlike(ENDPOINT.pattern) & text.rlike(f"{ACCOUNT.pattern}|{STRONG[1].pattern}"),
+                   F.concat(spans_of(text, CANDIDATE, len(STRONG)), spans_of(text, SHORT, len(STRONG)), accounts, spans_of(text, ENDPOINT, 0)))
     found = materialize(docs.select("doc_id", F.xxhash64("doc_id", text).alias("row_key"), strong.alias("strong"),
                                     parts.alias("parts")), "secrets")
     linked = _linked(found.select("row_key", F.explode("parts").alias("part")).select("row_key", "part.*").distinct(), scope)
