@@ -6,13 +6,16 @@ operator over all rows and adds the digests by which results can be compared.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelspark.llm.collocations import mine_collocations
 from panelspark.llm.credentials import STRONG, find_secrets
 from panelspark.llm.decontamination import find_contamination
+from panelspark.llm.fingerprints import fingerprints_after_edits
 from panelspark.llm.language import fit_language, predicted_language
 from panelspark.llm.near_duplicates import near_duplicates
 from panelspark.llm.neighbours import nearest_neighbours
@@ -21,6 +24,8 @@ from panelspark.llm.passages import remove_repeated_passages
 from panelspark.llm.personal_data import KINDS, find_personal_data
 from panelspark.llm.phrases import remove_repeated_phrases
 from panelspark.llm.quality import CUT, fit_quality, quality_score
+from panelspark.llm.vector_codes import compress_vectors
+from panelspark.session import materialize
 
 
 def _table(spark: SparkSession, root: str, name: str, *columns: str) -> DataFrame:
@@ -107,3 +112,27 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the bytes of 100-byte strings that stand earlier."""
     left = remove_repeated_passages(_table(spark, root, "documents", "doc_id", "text"), size=100)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("content", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return mine_collocations(_table(spark, root, "documents", "lang", "text"))
+
+
+def edited_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every document, and of its text with the last quarter overwritten."""
+    found = fingerprints_after_edits(_table(spark, root, "documents", "doc_id", "text"))
+    as_text = {name: F.lower(F.hex(name)) for name in ("fingerprint", "edited_fingerprint")}
+    return found.withColumns(as_text)
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """A four-byte code for every vector, with errors summed by label and a checksum of the codebooks."""
+    coded, codebooks = compress_vectors(_table(spark, root, "embeddings", "vec_id", "embedding", "label"))
+    coded = materialize(coded, "vector-codes")
+    # A third of all vectors may share a label, so labels are summed first and joined back.
+    sums = coded.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "same")
+    digest = hashlib.sha256(",".join(str(x) for book in codebooks for x in book.ravel()).encode()).hexdigest()
+    return coded.join(sums, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), F.col("error").cast("long").alias("error"),
+        F.expr("try_cast(label_error AS long)").alias("label_error"), F.lit(digest).alias("codebooks_sha256"))
