@@ -33,6 +33,8 @@ CHUNK_BYTES = 128 << 10
 _COMPARED = ("part int, doc_id long, n_chars long, edited_sha256 string, fingerprint binary, "
              "edited_fingerprint binary, near_edited double, near_next double, head string, tail string")
 _ONE = np.uint64(1)
+#: Bits of a name, and those that don't tell its level.
+_NAME, _FREE = np.uint64((1 << 32) - 1), np.uint64((1 << 31) - 1)
 
 
 def _grouped(symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -73,8 +75,18 @@ def _parse(symbols: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _smallest(names: np.ndarray, rows: np.ndarray, count: int) -> list[bytes]:
-    """The ``NAMES`` smallest distinct names of each of ``count`` rows, in order."""
-    keys = np.unique(rows.astype(np.uint64) << np.uint64(32) | names)
+    """The ``NAMES`` smallest names of each of ``count`` rows, in order.
+
+    When a name recurs in a row, its second, third and later places get names of their own, so
+    a text that repeats itself is compared by its length too.
+    """
+    keys = np.sort(rows.astype(np.uint64) << np.uint64(32) | names)
+    new = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
+    turn = np.arange(len(keys)) - np.flatnonzero(new)[np.cumsum(new) - 1]
+    again = turn > 0
+    own = keys[again]
+    keys[again] = own & ~_FREE | mix(own & _NAME ^ turn[again].astype(np.uint64) << np.uint64(32)) & _FREE
+    keys = np.unique(keys)
     bounds = np.searchsorted(keys, np.arange(count + 1, dtype=np.uint64) << np.uint64(32))
     small = keys.astype(">u4")
     return [small[a:min(a + NAMES, b)].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
