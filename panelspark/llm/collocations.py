@@ -22,15 +22,19 @@ from pyspark.sql import functions as F
 from panelspark.llm.text import array_blocks, lower_ascii, mix, word_spans
 from panelspark.session import materialize, ship_package
 
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 4_000_000
 #: Text whose phrases one task merges.
 BUCKET_BYTES = 32_000_000
 #: Parts into which the phrases of a language are dealt before its best are chosen.
 RANKING_PARTS = 64
 
 _BLOCKS = "block long, lang string, codes array<int>, words array<string>, counts array<int>"
-_STATE = "block long, grams array<long>, lasts array<long>"
-_FILTERS = "bucket int, block long, slots int, runs binary, rests binary, counts binary, large array<long>"
+#: A row with the phrases of a block in order, or one of the filters that count its next longer phrases.
+_LEVEL = pa.schema([("block", pa.int64()), ("grams", pa.list_(pa.int64())), ("lasts", pa.list_(pa.int64())), ("bucket", pa.int32()),
+                    ("slots", pa.int32()), ("runs", pa.binary()), ("rests", pa.binary()), ("counts", pa.binary()),
+                    ("large", pa.list_(pa.int64()))])
+_LEVEL_TYPES = ("block long, grams array<long>, lasts array<long>, bucket int, slots int, runs binary, rests binary, "
+                "counts binary, large array<long>")
 _MERGED = "block long, keys array<long>, ids array<long>, counts array<long>"
 
 _BREAKS = np.zeros(256, dtype=bool)
@@ -115,50 +119,45 @@ def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 number += 1
 
 
-def _state(block: int, grams: np.ndarray, lasts: np.ndarray) -> pa.Table:
-    """Phrases of a block in order, with one -1 for each stretch without any."""
-    alive = grams >= 0
-    kept = alive | np.append(False, alive[:-1])
-    return pa.table([pa.array([block]), _lists(grams[kept]), _lists(lasts[kept])], ["block", "grams", "lasts"])
-
-
-def _name_words(blocks: pa.Table, known: pa.Table) -> pa.Table:
-    """Give each word of a block its id, or -1 if it is rare."""
-    codes = blocks["codes"].combine_chunks().flatten().to_numpy()
-    ids = np.full(codes.max(initial=-1) + 2, -1, dtype=np.int64)  # the last place serves code -1
-    ids[known["at"].to_numpy()] = known["id"].to_numpy()
-    return _state(blocks["block"][0].as_py(), ids[codes], ids[codes])
-
-
 def _longer(grams: np.ndarray, lasts: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Where two overlapping phrases make one that is a word longer, and the keys of these."""
     at = np.flatnonzero((grams[:-1] >= 0) & (grams[1:] >= 0))
     return at, grams[at].view(np.uint64) << np.uint64(bits) | lasts[at + 1].view(np.uint64)
 
 
-def _arrays(table: pa.Table | pa.RecordBatch, name: str) -> Iterator[np.ndarray]:
-    column = table[name]
-    for row in column:
-        yield row.values.to_numpy() if row.is_valid else np.zeros(0, dtype=np.int64)
-
+def _level(block: int, grams: np.ndarray, lasts: np.ndarray, bits: int, skip: int) -> pa.Table:
+    """The phrases of a block, one -1 standing for each stretch without any, and counts of those a word longer.
 
-def _count(bits: int, skip: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [field.split()[0] for field in _FILTERS.split(", ")]
-        for batch in batches:
-            for block, grams, lasts in zip(batch["block"].to_pylist(), _arrays(batch, "grams"), _arrays(batch, "lasts")):
-                keys, counts = np.unique(mix(_longer(grams, lasts, bits)[1]), return_counts=True)
-                bucket = (keys >> np.uint64(64 - skip)).astype(np.int64) if skip else np.zeros(len(keys), dtype=np.int64)
-                used, start = np.unique(bucket, return_index=True)
-                rows = [(int(b), block, *pack_filter(keys[i:j], counts[i:j], skip))
-                        for b, i, j in zip(used, start, np.append(start[1:], len(keys)))]
-                if rows:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int64(), pa.int32(), pa.binary(),
-                                                                    pa.binary(), pa.binary(), pa.list_(pa.int64())))], names)
+    ``lasts`` is the last word of each phrase; for phrases of one word it isn't stored again.
+    """
+    alive = grams >= 0
+    kept = alive | np.append(False, alive[:-1])
+    keys, counts = np.unique(mix(_longer(grams, lasts, bits)[1]), return_counts=True)
+    bucket = (keys >> np.uint64(64 - skip)).astype(np.int64) if skip else np.zeros(len(keys), dtype=np.int64)
+    used, start = np.unique(bucket, return_index=True)
+    rows = [{"block": block, "grams": grams[kept], "lasts": None if lasts is grams else lasts[kept]}]
+    for b, i, j in zip(used, start, np.append(start[1:], len(keys))):
+        packed = pack_filter(keys[i:j], counts[i:j], skip)
+        rows.append({"block": block, "bucket": int(b), **dict(zip(("slots", "runs", "rests", "counts", "large"), packed))})
+    return pa.table([pa.array([row.get(f.name) for row in rows], f.type) for f in _LEVEL], schema=_LEVEL)
+
+
+def _name_words(bits: int, skip: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Give each word of a block its id, or -1 if it is rare, and count pairs."""
+    def run(blocks: pa.Table, known: pa.Table) -> pa.Table:
+        codes = blocks["codes"].combine_chunks().flatten().to_numpy()
+        ids = np.full(codes.max(initial=-1) + 2, -1, dtype=np.int64)  # the last place serves code -1
+        ids[known["at"].to_numpy()] = known["id"].to_numpy()
+        grams = ids[codes]
+        return _level(blocks["block"][0].as_py(), grams, grams, bits, skip)
     return run
 
 
+def _arrays(table: pa.Table, name: str) -> Iterator[np.ndarray]:
+    for row in table[name]:
+        yield row.values.to_numpy() if row.is_valid else np.zeros(0, dtype=np.int64)
+
+
 def _merge(least: int, skip: int) -> Callable[[pa.Table], pa.Table]:
     """Add up the filters of one range of keys and tell each block which of its phrases are frequent."""
     def run(filters: pa.Table) -> pa.Table:
@@ -185,12 +184,13 @@ def _merge(least: int, skip: int) -> Callable[[pa.Table], pa.Table]:
     return run
 
 
-def _lengthen(bits: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """The next state of a block: its frequent phrases that are a word longer."""
+def _lengthen(bits: int, skip: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The frequent phrases of a block that are a word longer, and counts of the next ones."""
     def run(state: pa.Table, replies: pa.Table) -> pa.Table:
         if not len(replies) or not len(state):
-            return pa.table([pa.array([], pa.int64()), *[pa.array([], pa.list_(pa.int64()))] * 2], ["block", "grams", "lasts"])
-        grams, lasts = next(_arrays(state, "grams")), next(_arrays(state, "lasts"))
+            return _LEVEL.empty_table()
+        grams = next(_arrays(state, "grams"))
+        lasts = next(_arrays(state, "lasts")) if state["lasts"][0].is_valid else grams
         keys = np.concatenate(list(_arrays(replies, "keys"))).view(np.uint64)
         order = np.argsort(keys)
         keys, ids = keys[order], np.concatenate(list(_arrays(replies, "ids")))[order]
@@ -198,7 +198,7 @@ def _lengthen(bits: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
         out = np.full(len(grams), -1, dtype=np.int64)
         out[at] = np.where(keys[place] == wanted, ids[place], -1)
-        return _state(state["block"][0].as_py(), out, np.append(lasts[1:], -1))
+        return _level(state["block"][0].as_py(), out, np.append(lasts[1:], -1), bits, skip)
     return run
 
 
@@ -255,11 +255,11 @@ def mine_collocations(docs: DataFrame, longest: int = 5, least: int = 100, top:
 
     named = (held.select("block", "lang", "at", F.col("w.words").alias("phrase"))
              .join(words.select("lang", "phrase", "id"), ["lang", "phrase"]).select(F.col("block").alias("known"), "at", "id"))
-    state = materialize(blocks.select("block", "codes").groupBy("block").cogroup(named.groupBy("known"))
-                        .applyInArrow(_name_words, _STATE), "phrase-state")
+    level = materialize(blocks.select("block", "codes").groupBy("block").cogroup(named.groupBy("known"))
+                        .applyInArrow(_name_words(bits, skip), _LEVEL_TYPES), "phrase-level")
     levels, shorter = [words.select("lang", "phrase", F.lit(1).alias("size"), "a")], words
     for length in range(2, longest + 1):
-        merged = materialize(state.mapInArrow(_count(bits, skip), _FILTERS).groupBy("bucket")
+        merged = materialize(level.where("bucket is not null").drop("grams", "lasts").groupBy("bucket")
                              .applyInArrow(_merge(least, skip), _MERGED), "phrase-counts")
         found = merged.where("block is null").select(F.inline(F.arrays_zip("keys", "ids", "counts")))
         most = found.agg(F.max("ids")).first()[0] or 0
@@ -274,8 +274,9 @@ def mine_collocations(docs: DataFrame, longest: int = 5, least: int = 100, top:
             .select(F.col("found").alias("id"), "lang", F.concat_ws(" ", "phrase", "word").alias("phrase"), "a"), "phrases")
         levels.append(shorter.select("lang", "phrase", F.lit(length).alias("size"), "a"))
         if length < longest:
-            state = materialize(state.groupBy("block").cogroup(merged.where("block is not null").groupBy("block"))
-                                .applyInArrow(_lengthen(bits), _STATE), "phrase-state")
+            level = materialize(level.where("bucket is null").select("block", "grams", "lasts").groupBy("block")
+                                .cogroup(merged.where("block is not null").groupBy("block"))
+                                .applyInArrow(_lengthen(bits, skip), _LEVEL_TYPES), "phrase-level")
     phrases = levels[0]
     for level in levels[1:]:
         phrases = phrases.unionByName(level)

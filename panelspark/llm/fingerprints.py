@@ -32,7 +32,7 @@ CHUNK_BYTES = 128 << 10
 
 _COMPARED = ("part int, doc_id long, n_chars long, edited_sha256 string, fingerprint binary, "
              "edited_fingerprint binary, near_edited double, near_next double, head string, tail string")
-_ONE = np.uint64(1)
+_LETTERS = mix(np.arange(1, 257, dtype=np.uint64))
 #: Bits of a name, and those that don't tell its level.
 _NAME, _FREE = np.uint64((1 << 32) - 1), np.uint64((1 << 31) - 1)
 
@@ -40,36 +40,45 @@ _NAME, _FREE = np.uint64((1 << 32) - 1), np.uint64((1 << 31) - 1)
 def _grouped(symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """A name for each run of symbols that begins at one of ``starts``."""
     sizes = np.diff(np.append(starts, len(symbols)))
-    place = np.arange(len(symbols)) - np.repeat(starts, sizes)
-    return mix(np.add.reduceat(symbols * powers(int(sizes.max()))[place], starts) + sizes.astype(np.uint64))
+    names, factors = symbols[starts] + sizes.astype(np.uint64), powers(int(sizes.max()))
+    for place in range(1, len(factors)):
+        longer = np.flatnonzero(sizes > place)
+        names[longer] += symbols[starts[longer] + place] * factors[place]
+    return mix(names)
 
 
 def _tossed(symbols: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Labels below 6 of which no two neighbours in a row are equal; ``first`` marks where rows begin."""
     labels = symbols
     for _ in range(TURNS):
+        one = labels.dtype.type(1)
         change = labels.copy()
         change[1:] ^= labels[:-1]
-        change[first] = _ONE
-        bit = np.bitwise_count((change & (~change + _ONE)) - _ONE).astype(np.uint64)
-        labels = bit * np.uint64(2) + (labels >> bit & _ONE)
-    return labels.astype(np.int8)
+        change[first] = one
+        bit = np.bitwise_count((change & (~change + one)) - one)
+        labels = bit << np.uint8(1) | (labels >> bit & one).astype(np.uint8)
+    return labels
 
 
-def _parse(symbols: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Cut each row's symbols into phrases: their names, and the row of each."""
-    new = np.ones(len(symbols), dtype=bool)
-    new[1:] = (symbols[1:] != symbols[:-1]) | (rows[1:] != rows[:-1])
-    starts = np.flatnonzero(new)
-    if len(starts) < len(symbols):  # a run of one symbol becomes a symbol of its own
-        length = np.diff(np.append(starts, len(symbols))).astype(np.uint64)
-        symbols, rows = symbols[starts], rows[starts]
-        symbols = np.where(length > 1, mix(symbols * np.uint64(0x9E3779B97F4A7C15) + length), symbols)
-    first = np.ones(len(symbols), dtype=bool)
+def _parse(symbols: np.ndarray, values: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cut each row's symbols into phrases: their names, and the row of each.
+
+    ``values`` tells symbols apart in as few bits as there are; labels come from these.
+    """
+    first = np.ones(len(values), dtype=bool)
     first[1:] = rows[1:] != rows[:-1]
-    labels = _tossed(symbols, first)
+    new = first.copy()
+    new[1:] |= values[1:] != values[:-1]
+    starts = np.flatnonzero(new)
+    if len(starts) < len(values):  # a run of one symbol becomes a symbol of its own
+        length = np.diff(np.append(starts, len(values))).astype(np.uint64)
+        symbols, values, rows, first = symbols[starts], values[starts], rows[starts], first[starts]
+        runs = length > 1
+        symbols[runs] = mix(symbols[runs] * np.uint64(0x9E3779B97F4A7C15) + length[runs])
+    labels = _tossed(values, np.flatnonzero(first))
     cut = first.copy()
-    cut[1:-1] |= (labels[1:-1] > labels[:-2]) & (labels[1:-1] > labels[2:]) & ~first[2:] & ~first[:-2]
+    rises = labels[1:] > labels[:-1]
+    cut[1:-1] |= rises[:-1] & ~rises[1:] & ~first[2:] & ~first[:-2]
     starts = np.flatnonzero(cut)
     return _grouped(symbols, starts), rows[starts]
 
@@ -86,7 +95,8 @@ def _smallest(names: np.ndarray, rows: np.ndarray, count: int) -> list[bytes]:
     again = turn > 0
     own = keys[again]
     keys[again] = own & ~_FREE | mix(own & _NAME ^ turn[again].astype(np.uint64) << np.uint64(32)) & _FREE
-    keys = np.unique(keys)
+    keys.sort()
+    keys = keys[np.append(True, keys[1:] != keys[:-1])[:len(keys)]]
     bounds = np.searchsorted(keys, np.arange(count + 1, dtype=np.uint64) << np.uint64(32))
     small = keys.astype(">u4")
     return [small[a:min(a + NAMES, b)].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
@@ -100,10 +110,10 @@ def fingerprints(texts: pa.Array) -> list[bytes]:
     """
     out = []
     for row, end, data, bounds in array_blocks(texts, CHUNK_BYTES):
-        symbols, rows = mix(data.astype(np.uint64) + _ONE), np.repeat(np.arange(end - row), np.diff(bounds))
+        symbols, rows = _LETTERS[data], np.repeat(np.arange(end - row, dtype=np.int32), np.diff(bounds))
         names, owners = [np.zeros(0, dtype=np.uint64)], [rows[:0]]
         for level in range(LEVELS if len(symbols) else 0):
-            symbols, rows = _parse(symbols, rows)
+            symbols, rows = _parse(symbols, symbols if level else data, rows)
             names.append(symbols >> np.uint64(33) | np.uint64((level == 0) << 31))
             owners.append(rows)
         out += _smallest(np.concatenate(names), np.concatenate(owners), end - row)
@@ -132,15 +142,15 @@ def document_fingerprints(docs: DataFrame) -> DataFrame:
 
 
 def _compared(ids: list, texts: list[str], following: list[str], share: int) -> dict[str, list]:
-    """Fingerprints of texts, of the texts with their end overwritten, and how alike they are."""
+    """Fingerprints of texts in a row, of the texts with their end overwritten, and how alike they are."""
     sizes = [len(text) // share for text in texts]
     edited = [text[:len(text) - size] + after[:size] for text, after, size in zip(texts, following, sizes)]
-    own, changed, later = (fingerprints(pa.array(x, pa.large_string())) for x in (texts, edited, following))
+    own, changed = (fingerprints(pa.array(x, pa.large_string())) for x in (texts + following[-1:], edited))
     return {"doc_id": ids, "n_chars": [len(text) for text in texts],
             "edited_sha256": [hashlib.sha256(text.encode()).hexdigest() for text in edited],
-            "fingerprint": own, "edited_fingerprint": changed,
+            "fingerprint": own[:-1], "edited_fingerprint": changed,
             "near_edited": [likeness(a, b) for a, b in zip(own, changed)],
-            "near_next": [likeness(a, b) for a, b in zip(own, later)]}
+            "near_next": [likeness(a, b) for a, b in zip(own, own[1:])]}
 
 
 _SCHEMA = pa.schema([("part", pa.int32()), ("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()),
