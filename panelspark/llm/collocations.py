@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelspark.llm.text import array_blocks, lower_ascii, mix, word_spans
+from panelspark.llm.text import array_blocks, lower_ascii, mix, word_hashes, word_spans
 from panelspark.session import materialize, ship_package
 
 BLOCK_BYTES = 4_000_000
@@ -28,7 +28,13 @@ BUCKET_BYTES = 32_000_000
 #: Parts into which the phrases of a language are dealt before its best are chosen.
 RANKING_PARTS = 64
 
-_BLOCKS = "block long, lang string, codes array<int>, words array<string>, counts array<int>"
+#: A row with the words of a block in order, or one with those of its distinct words that share a bucket.
+_BLOCK = pa.schema([("block", pa.int64()), ("lang", pa.string()), ("n", pa.int64()), ("codes", pa.list_(pa.int32())),
+                    ("bucket", pa.int32()), ("words", pa.list_(pa.string())), ("at", pa.list_(pa.int32())),
+                    ("counts", pa.list_(pa.int64()))])
+_BLOCK_TYPES = ("block long, lang string, n long, codes array<int>, bucket int, words array<string>, at array<int>, "
+                "counts array<long>")
+_WORDS = "block long, lang string, words array<string>, at array<int>, ids array<long>, counts array<long>"
 #: A row with the phrases of a block in order, or one of the filters that count its next longer phrases.
 _LEVEL = pa.schema([("block", pa.int64()), ("grams", pa.list_(pa.int64())), ("lasts", pa.list_(pa.int64())), ("bucket", pa.int32()),
                     ("slots", pa.int32()), ("runs", pa.binary()), ("rests", pa.binary()), ("counts", pa.binary()),
@@ -81,8 +87,8 @@ def read_filter(bucket: int, skip: int, slots: int, runs: bytes, rests: bytes, c
     return (keys | np.uint64(bucket << (64 - skip)) if skip else keys), number
 
 
-def _words_of(texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:
-    """For each run of texts: a code for each word with -1 between pieces, the words, their counts."""
+def _words_of(texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """For each run of texts: a code for each word with -1 between pieces, and the distinct words as bytes."""
     for _, _, data, bounds in array_blocks(texts, BLOCK_BYTES):
         blanked = _BLANKED[lower_ascii(data)]
         starts, ends, rows = word_spans(blanked, bounds)
@@ -97,26 +103,75 @@ def _words_of(texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarra
         gaps = np.append(0, np.cumsum(np.diff(piece) > 0))
         out = np.full(len(codes) + gaps[-1], -1, dtype=np.int32)
         out[np.arange(len(codes)) + gaps] = codes
-        yield out, words.dictionary.cast(pa.large_string()).cast(pa.string()), np.bincount(codes)
-
-
-def _lists(*rows: np.ndarray | pa.Array) -> pa.Array:
-    """One list for each of ``rows``."""
-    rows = [row if isinstance(row, pa.Array) else pa.array(row) for row in rows]
-    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum([len(r) for r in rows])).astype(np.int32)),
-                                    pa.concat_arrays(rows))
+        yield out, words.dictionary
+
+
+def _read_blocks(skip: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Cut the texts of each language into blocks, numbered across all tasks, and deal out their words."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for lang in batch.column(0).unique().to_pylist():
+                for codes, words in _words_of(batch.filter(pc.equal(batch.column(0), lang)).column(1)):
+                    counts = np.bincount(codes[codes >= 0])
+                    places = np.frombuffer(words.buffers()[1], dtype=np.int64)[:len(words) + 1]
+                    hashes = word_hashes(np.frombuffer(words.buffers()[2], dtype=np.uint8), places[:-1], places[1:])
+                    rows = [{"block": block, "lang": lang, "n": int(counts.sum()), "codes": codes}]
+                    words = words.cast(pa.large_string()).cast(pa.string())
+                    for bucket, own in _dealt(hashes, skip):
+                        rows.append({"block": block, "lang": lang, "bucket": bucket, "words": words.take(pa.array(own)),
+                                     "at": own.astype(np.int32), "counts": counts[own]})
+                    yield pa.RecordBatch.from_arrays([_column(rows, f) for f in _BLOCK], schema=_BLOCK)
+                    block += 1
+    return run
 
 
-def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut the texts of each language into blocks, numbered across all tasks."""
-    number = TaskContext.get().partitionId() << 32
-    for batch in batches:
-        for lang in batch.column(0).unique():
-            for codes, words, counts in _words_of(batch.filter(pc.equal(batch.column(0), lang)).column(1)):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([number]), pa.array([lang.as_py()]), _lists(codes), _lists(words), _lists(counts.astype(np.int32))],
-                    ["block", "lang", "codes", "words", "counts"])
-                number += 1
+def _dealt(hashes: np.ndarray, skip: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Buckets by the first ``skip`` bits, with the places of their hashes."""
+    bucket = (hashes >> np.uint64(64 - skip)).astype(np.int64) if skip else np.zeros(len(hashes), dtype=np.int64)
+    order = np.argsort(bucket, kind="stable")
+    used, start = np.unique(bucket[order], return_index=True)
+    for b, i, j in zip(used.tolist(), start, np.append(start[1:], len(order))):
+        yield b, order[i:j]
+
+
+def _column(rows: list[dict], field: pa.Field) -> pa.Array:
+    """A field of ``rows``, whose lists are arrays already."""
+    if not pa.types.is_list(field.type):
+        return pa.array([row.get(field.name) for row in rows], field.type)
+    lists = [row.get(field.name) for row in rows]
+    ends = np.cumsum([0 if x is None else len(x) for x in lists])
+    places = pa.array(np.append(0, ends).astype(np.int32), mask=np.append([x is None for x in lists], False))
+    held = [x if isinstance(x, pa.Array) else pa.array(x, field.type.value_type) for x in lists if x is not None]
+    return pa.ListArray.from_arrays(places, pa.concat_arrays(held) if held else pa.array([], field.type.value_type))
+
+
+def _count_words(least: int, skip: int) -> Callable[[pa.Table], pa.Table]:
+    """Add up the counts of one bucket of words, and tell each block the ids of its frequent ones."""
+    def run(parts: pa.Table) -> pa.Table:
+        parts = parts.combine_chunks()
+        words, langs = parts["words"].chunk(0).flatten().dictionary_encode(), parts["lang"].chunk(0).dictionary_encode()
+        row = np.repeat(np.arange(len(parts)), pc.list_value_length(parts["words"]).to_numpy())
+        keys = langs.indices.to_numpy()[row].astype(np.int64) * len(words.dictionary) + words.indices.to_numpy()
+        found, which = np.unique(keys, return_inverse=True)
+        total = np.zeros(len(found), dtype=np.int64)
+        np.add.at(total, which, parts["counts"].chunk(0).flatten().to_numpy())
+        frequent = total >= least
+        ids = np.where(frequent, (np.cumsum(frequent) - 1) << skip | parts["bucket"][0].as_py(), -1)
+        rows = []
+        for code, lang in enumerate(langs.dictionary.to_pylist()):
+            own = np.flatnonzero(frequent & (found // len(words.dictionary) == code))
+            rows.append({"lang": lang, "words": words.dictionary.take(pa.array(found[own] % len(words.dictionary))),
+                         "ids": ids[own], "counts": total[own]})
+        at, ids = parts["at"].chunk(0).flatten().to_numpy(), ids[which]
+        bounds = np.searchsorted(row, np.arange(len(parts) + 1))
+        for block, i, j in zip(parts["block"].to_pylist(), bounds[:-1], bounds[1:]):
+            named = ids[i:j] >= 0
+            rows.append({"block": block, "at": at[i:j][named], "ids": ids[i:j][named]})
+        schema = pa.schema([("block", pa.int64()), ("lang", pa.string()), ("words", pa.list_(pa.string())),
+                            ("at", pa.list_(pa.int32())), ("ids", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64()))])
+        return pa.table([_column(rows, f) for f in schema], schema=schema)
+    return run
 
 
 def _longer(grams: np.ndarray, lasts: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -133,21 +188,20 @@ def _level(block: int, grams: np.ndarray, lasts: np.ndarray, bits: int, skip: in
     alive = grams >= 0
     kept = alive | np.append(False, alive[:-1])
     keys, counts = np.unique(mix(_longer(grams, lasts, bits)[1]), return_counts=True)
-    bucket = (keys >> np.uint64(64 - skip)).astype(np.int64) if skip else np.zeros(len(keys), dtype=np.int64)
-    used, start = np.unique(bucket, return_index=True)
     rows = [{"block": block, "grams": grams[kept], "lasts": None if lasts is grams else lasts[kept]}]
-    for b, i, j in zip(used, start, np.append(start[1:], len(keys))):
-        packed = pack_filter(keys[i:j], counts[i:j], skip)
-        rows.append({"block": block, "bucket": int(b), **dict(zip(("slots", "runs", "rests", "counts", "large"), packed))})
-    return pa.table([pa.array([row.get(f.name) for row in rows], f.type) for f in _LEVEL], schema=_LEVEL)
+    for bucket, own in _dealt(keys, skip):
+        packed = pack_filter(keys[own], counts[own], skip)
+        rows.append({"block": block, "bucket": bucket, **dict(zip(("slots", "runs", "rests", "counts", "large"), packed))})
+    return pa.table([_column(rows, f) for f in _LEVEL], schema=_LEVEL)
 
 
 def _name_words(bits: int, skip: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """Give each word of a block its id, or -1 if it is rare, and count pairs."""
     def run(blocks: pa.Table, known: pa.Table) -> pa.Table:
-        codes = blocks["codes"].combine_chunks().flatten().to_numpy()
+        codes = next(_arrays(blocks, "codes"))
         ids = np.full(codes.max(initial=-1) + 2, -1, dtype=np.int64)  # the last place serves code -1
-        ids[known["at"].to_numpy()] = known["id"].to_numpy()
+        for at, named in zip(_arrays(known, "at"), _arrays(known, "ids")):
+            ids[at] = named
         grams = ids[codes]
         return _level(blocks["block"][0].as_py(), grams, grams, bits, skip)
     return run
@@ -173,14 +227,15 @@ def _merge(least: int, skip: int) -> Callable[[pa.Table], pa.Table]:
         found, total = keys[order[start[frequent]]], total[frequent]
         ids = np.arange(len(found), dtype=np.int64) << skip | bucket
         plain = unmix(found).view(np.int64)
-        blocks, told, named, sums = [None], [plain], [ids], [total]
+        rows = [{"keys": plain, "ids": ids, "counts": total}]
         for block, (own, _) in zip(filters["block"].to_pylist(), parts):
             at = np.minimum(np.searchsorted(found, own), max(len(found) - 1, 0))
             at = at[found[at] == own] if len(found) else at[:0]
             if len(at):
-                blocks, told, named, sums = blocks + [block], told + [plain[at]], named + [ids[at]], sums + [total[:0]]
-        return pa.table([pa.array(blocks, pa.int64()), _lists(*told), _lists(*named), _lists(*sums)],
-                        ["block", "keys", "ids", "counts"])
+                rows.append({"block": block, "keys": plain[at], "ids": ids[at]})
+        lists = [(name, pa.list_(pa.int64())) for name in ("keys", "ids", "counts")]
+        schema = pa.schema([("block", pa.int64()), *lists])
+        return pa.table([_column(rows, f) for f in schema], schema=schema)
     return run
 
 
@@ -240,22 +295,18 @@ def mine_collocations(docs: DataFrame, longest: int = 5, least: int = 100, top:
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
-    blocks = materialize(rows.where(F.length("text") > 0).mapInArrow(_read_blocks, _BLOCKS), "phrase-blocks")
-    held = blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "w"))
-    counted = held.groupBy("lang", F.col("w.words").alias("phrase")).agg(F.sum("w.counts").alias("a")).where(F.col("a") >= least)
-    # A word's id is its row number within a partition, then the partition: no sort over all words.
-    placed = materialize(counted.select("*", F.spark_partition_id().alias("part"),
-                                        F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("row")), "phrase-words")
-    parts, most = placed.agg(F.coalesce(F.max("part") + 1, F.lit(1)), F.coalesce(F.max("row") + 1, F.lit(1))).first()
-    bits = (parts * most).bit_length()
-    words = placed.select((F.col("row") * parts + F.col("part")).alias("id"), "lang", "phrase", "a")
-    totals = blocks.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda x, y: x + y)).alias("n"))
-    size = blocks.agg(F.sum(F.size("codes"))).first()[0] or 0
-    skip = (size * 6 // BUCKET_BYTES).bit_length()
-
-    named = (held.select("block", "lang", "at", F.col("w.words").alias("phrase"))
-             .join(words.select("lang", "phrase", "id"), ["lang", "phrase"]).select(F.col("block").alias("known"), "at", "id"))
-    level = materialize(blocks.select("block", "codes").groupBy("block").cogroup(named.groupBy("known"))
+    rows = rows.where(F.length("text") > 0)
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    skip = (size // BUCKET_BYTES).bit_length()
+    blocks = materialize(rows.mapInArrow(_read_blocks(skip), _BLOCK_TYPES), "phrase-blocks")
+    totals = blocks.groupBy("lang").agg(F.sum("n").alias("n"))
+    counted = materialize(blocks.where("bucket is not null").select("block", "lang", "bucket", "words", "at", "counts")
+                          .groupBy("bucket").applyInArrow(_count_words(least, skip), _WORDS), "phrase-words")
+    words = (counted.where("block is null").select("lang", F.inline(F.arrays_zip("ids", "words", "counts")))
+             .toDF("lang", "id", "phrase", "a"))
+    bits = max((words.agg(F.max("id")).first()[0] or 0).bit_length(), 1)
+    level = materialize(blocks.where("bucket is null").select("block", "codes").groupBy("block")
+                        .cogroup(counted.where("block is not null").select("block", "at", "ids").groupBy("block"))
                         .applyInArrow(_name_words(bits, skip), _LEVEL_TYPES), "phrase-level")
     levels, shorter = [words.select("lang", "phrase", F.lit(1).alias("size"), "a")], words
     for length in range(2, longest + 1):
