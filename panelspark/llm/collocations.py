@@ -1,7 +1,7 @@
 """Phrases whose words stand together more often than chance, counted exactly.
 
 Documents are cut into blocks, and each block counts its phrases in counting quotient
-filters: a phrase is one 64-bit key, packed from the id of the phrase without its last word
+filters: a phrase is one number of up to 64 bits, packed from the id of the phrase without its last word
 and the id of that word. An invertible permutation spreads the keys; a filter then keeps
 them sorted, as run lengths for the leading bits (the quotient) and the whole remainder.
 Nothing is lost, so filters of all blocks merge into exact counts, and only a phrase whose
@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelspark.llm.text import array_blocks, lower_ascii, mix, word_hashes, word_spans
+from panelspark.llm.text import array_blocks, lower_ascii, word_hashes, word_spans
 from panelspark.session import materialize, ship_package
 
 BLOCK_BYTES = 4_000_000
@@ -29,62 +29,77 @@ BUCKET_BYTES = 32_000_000
 RANKING_PARTS = 64
 
 #: A row with the words of a block in order, or one with those of its distinct words that share a bucket.
-_BLOCK = pa.schema([("block", pa.int64()), ("lang", pa.string()), ("n", pa.int64()), ("codes", pa.list_(pa.int32())),
+_BLOCK = pa.schema([("block", pa.int64()), ("lang", pa.string()), ("n", pa.int64()), ("codes", pa.binary()),
                     ("bucket", pa.int32()), ("words", pa.list_(pa.string())), ("at", pa.list_(pa.int32())),
-                    ("counts", pa.list_(pa.int64()))])
-_BLOCK_TYPES = ("block long, lang string, n long, codes array<int>, bucket int, words array<string>, at array<int>, "
-                "counts array<long>")
+                    ("counts", pa.list_(pa.int32()))])
+_BLOCK_TYPES = ("block long, lang string, n long, codes binary, bucket int, words array<string>, at array<int>, "
+                "counts array<int>")
 _WORDS = "block long, lang string, words array<string>, at array<int>, ids array<long>, counts array<long>"
 #: A row with the phrases of a block in order, or one of the filters that count its next longer phrases.
-_LEVEL = pa.schema([("block", pa.int64()), ("grams", pa.list_(pa.int64())), ("lasts", pa.list_(pa.int64())), ("bucket", pa.int32()),
+_LEVEL = pa.schema([("block", pa.int64()), ("grams", pa.binary()), ("lasts", pa.binary()), ("bucket", pa.int32()),
                     ("slots", pa.int32()), ("runs", pa.binary()), ("rests", pa.binary()), ("counts", pa.binary()),
                     ("large", pa.list_(pa.int64()))])
-_LEVEL_TYPES = ("block long, grams array<long>, lasts array<long>, bucket int, slots int, runs binary, rests binary, "
+_LEVEL_TYPES = ("block long, grams binary, lasts binary, bucket int, slots int, runs binary, rests binary, "
                 "counts binary, large array<long>")
 _MERGED = "block long, keys array<long>, ids array<long>, counts array<long>"
 
 _BREAKS = np.zeros(256, dtype=bool)
 _BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _BLANKED = np.where(_BREAKS, 32, np.arange(256)).astype(np.uint8)
-_UNMIX = [(31, pow(0x94D049BB133111EB, -1, 2**64)), (27, pow(0xBF58476D1CE4E5B9, -1, 2**64)), (30, 1)]
+_FACTOR = 0x9E3779B97F4A7C15
 
 
-def unmix(h: np.ndarray) -> np.ndarray:
-    """The keys that ``mix`` permuted."""
-    for shift, factor in _UNMIX:
-        plain = h
-        for _ in range(64 // shift):
-            plain = h ^ (plain >> np.uint64(shift))
-        h = plain * np.uint64(factor)
-    return h
+def permuted(keys: np.ndarray, width: int) -> np.ndarray:
+    """Spread keys below 2**``width`` over that range; distinct keys stay distinct."""
+    mask, shift = np.uint64((1 << width) - 1), np.uint64(-(-width // 2))
+    for _ in range(2):
+        keys = keys * np.uint64(_FACTOR) & mask
+        keys = keys ^ (keys >> shift)
+    return keys
 
 
-def pack_filter(keys: np.ndarray, counts: np.ndarray, skip: int) -> tuple[int, bytes, bytes, bytes, np.ndarray]:
-    """Sorted distinct permuted keys that agree in their first ``skip`` bits, with counts.
+def restored(keys: np.ndarray, width: int) -> np.ndarray:
+    """The keys that ``permuted`` spread."""
+    mask, shift = np.uint64((1 << width) - 1), np.uint64(-(-width // 2))
+    for _ in range(2):
+        keys = (keys ^ (keys >> shift)) * np.uint64(pow(_FACTOR, -1, 2**64)) & mask
+    return keys
+
+
+def packed_numbers(numbers: np.ndarray) -> bytes:
+    """Numbers compressed with all their first bytes together, then their second ones."""
+    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T
+    return len(numbers).to_bytes(8, "little") + pa.compress(np.ascontiguousarray(planes).tobytes(), "zstd", asbytes=True)
+
+
+def unpacked_numbers(content: bytes) -> np.ndarray:
+    count = int.from_bytes(content[:8], "little")
+    planes = np.frombuffer(pa.decompress(content[8:], 8 * count, "zstd"), dtype=np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, count).T).view("<i8")[:, 0]
+
+
+def pack_filter(keys: np.ndarray, counts: np.ndarray, width: int) -> tuple[int, bytes, bytes, bytes, np.ndarray]:
+    """Sorted distinct permuted keys below 2**``width``, with counts.
 
     Returns the number of quotient bits, how many keys each quotient has, the remainders in
     whole bytes, a byte for each count, and the counts that don't fit in a byte.
     """
-    slots = min(max(len(keys), 1).bit_length(), 64 - skip)
-    own = keys & np.uint64((1 << (64 - skip)) - 1)
-    runs = np.bincount((own >> np.uint64(64 - skip - slots)).astype(np.int64), minlength=1 << slots)
-    width = -(-(64 - skip - slots) // 8)
-    rests = (own & np.uint64((1 << (64 - skip - slots)) - 1)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]
-    return (slots, runs.astype("<u4").tobytes(), np.ascontiguousarray(rests).tobytes(),
+    slots = min(max(len(keys), 1).bit_length() - 1, width)
+    runs = np.bincount((keys >> np.uint64(width - slots)).astype(np.int64), minlength=1 << slots)
+    rests = (keys & np.uint64((1 << (width - slots)) - 1)).astype("<u8").view(np.uint8).reshape(-1, 8)
+    return (slots, packed_numbers(runs), np.ascontiguousarray(rests[:, :-(-(width - slots) // 8)]).tobytes(),
             np.minimum(counts, 255).astype(np.uint8).tobytes(), counts[counts >= 255])
 
 
-def read_filter(bucket: int, skip: int, slots: int, runs: bytes, rests: bytes, counts: bytes,
-                large: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def read_filter(width: int, slots: int, runs: bytes, rests: bytes, counts: bytes, large: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted permuted keys of a filter and their counts."""
     number = np.frombuffer(counts, dtype=np.uint8).astype(np.int64)
     number[number == 255] = large
-    width = -(-(64 - skip - slots) // 8)
+    size = -(-(width - slots) // 8)
     wide = np.zeros((len(number), 8), dtype=np.uint8)
-    wide[:, :width] = np.frombuffer(rests, dtype=np.uint8).reshape(len(number), width)
-    quotient = np.repeat(np.arange(1 << slots, dtype=np.uint64), np.frombuffer(runs, dtype="<u4"))
-    keys = wide.view("<u8")[:, 0] | (quotient << np.uint64(64 - skip - slots) if slots + skip else quotient)
-    return (keys | np.uint64(bucket << (64 - skip)) if skip else keys), number
+    wide[:, :size] = np.frombuffer(rests, dtype=np.uint8).reshape(len(number), size)
+    quotient = np.repeat(np.arange(1 << slots, dtype=np.uint64), unpacked_numbers(runs))
+    return wide.view("<u8")[:, 0] | quotient << np.uint64(width - slots), number
 
 
 def _words_of(texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
@@ -116,19 +131,19 @@ def _read_blocks(skip: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
                     counts = np.bincount(codes[codes >= 0])
                     places = np.frombuffer(words.buffers()[1], dtype=np.int64)[:len(words) + 1]
                     hashes = word_hashes(np.frombuffer(words.buffers()[2], dtype=np.uint8), places[:-1], places[1:])
-                    rows = [{"block": block, "lang": lang, "n": int(counts.sum()), "codes": codes}]
+                    rows = [{"block": block, "lang": lang, "n": int(counts.sum()), "codes": packed_numbers(codes)}]
                     words = words.cast(pa.large_string()).cast(pa.string())
-                    for bucket, own in _dealt(hashes, skip):
+                    for bucket, own in _dealt(hashes, 64, skip):
                         rows.append({"block": block, "lang": lang, "bucket": bucket, "words": words.take(pa.array(own)),
-                                     "at": own.astype(np.int32), "counts": counts[own]})
+                                     "at": own.astype(np.int32), "counts": counts[own].astype(np.int32)})
                     yield pa.RecordBatch.from_arrays([_column(rows, f) for f in _BLOCK], schema=_BLOCK)
                     block += 1
     return run
 
 
-def _dealt(hashes: np.ndarray, skip: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Buckets by the first ``skip`` bits, with the places of their hashes."""
-    bucket = (hashes >> np.uint64(64 - skip)).astype(np.int64) if skip else np.zeros(len(hashes), dtype=np.int64)
+def _dealt(hashes: np.ndarray, width: int, skip: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Buckets by the first ``skip`` of ``width`` bits, with the places of their hashes."""
+    bucket = (hashes >> np.uint64(width - skip)).astype(np.int64) if skip else np.zeros(len(hashes), dtype=np.int64)
     order = np.argsort(bucket, kind="stable")
     used, start = np.unique(bucket[order], return_index=True)
     for b, i, j in zip(used.tolist(), start, np.append(start[1:], len(order))):
@@ -180,30 +195,31 @@ def _longer(grams: np.ndarray, lasts: np.ndarray, bits: int) -> tuple[np.ndarray
     return at, grams[at].view(np.uint64) << np.uint64(bits) | lasts[at + 1].view(np.uint64)
 
 
-def _level(block: int, grams: np.ndarray, lasts: np.ndarray, bits: int, skip: int) -> pa.Table:
+def _level(block: int, grams: np.ndarray, lasts: np.ndarray, bits: int, width: int, skip: int) -> pa.Table:
     """The phrases of a block, one -1 standing for each stretch without any, and counts of those a word longer.
 
     ``lasts`` is the last word of each phrase; for phrases of one word it isn't stored again.
     """
     alive = grams >= 0
     kept = alive | np.append(False, alive[:-1])
-    keys, counts = np.unique(mix(_longer(grams, lasts, bits)[1]), return_counts=True)
-    rows = [{"block": block, "grams": grams[kept], "lasts": None if lasts is grams else lasts[kept]}]
-    for bucket, own in _dealt(keys, skip):
-        packed = pack_filter(keys[own], counts[own], skip)
+    keys, counts = np.unique(permuted(_longer(grams, lasts, bits)[1], width), return_counts=True)
+    rows = [{"block": block, "grams": packed_numbers(grams[kept]),
+             "lasts": None if lasts is grams else packed_numbers(lasts[kept])}]
+    for bucket, own in _dealt(keys, width, skip):
+        packed = pack_filter(keys[own] & np.uint64((1 << (width - skip)) - 1), counts[own], width - skip)
         rows.append({"block": block, "bucket": bucket, **dict(zip(("slots", "runs", "rests", "counts", "large"), packed))})
     return pa.table([_column(rows, f) for f in _LEVEL], schema=_LEVEL)
 
 
-def _name_words(bits: int, skip: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _name_words(bits: int, width: int, skip: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """Give each word of a block its id, or -1 if it is rare, and count pairs."""
     def run(blocks: pa.Table, known: pa.Table) -> pa.Table:
-        codes = next(_arrays(blocks, "codes"))
+        codes = unpacked_numbers(blocks["codes"][0].as_py())
         ids = np.full(codes.max(initial=-1) + 2, -1, dtype=np.int64)  # the last place serves code -1
         for at, named in zip(_arrays(known, "at"), _arrays(known, "ids")):
             ids[at] = named
         grams = ids[codes]
-        return _level(blocks["block"][0].as_py(), grams, grams, bits, skip)
+        return _level(blocks["block"][0].as_py(), grams, grams, bits, width, skip)
     return run
 
 
@@ -212,11 +228,11 @@ def _arrays(table: pa.Table, name: str) -> Iterator[np.ndarray]:
         yield row.values.to_numpy() if row.is_valid else np.zeros(0, dtype=np.int64)
 
 
-def _merge(least: int, skip: int) -> Callable[[pa.Table], pa.Table]:
+def _merge(least: int, width: int, skip: int) -> Callable[[pa.Table], pa.Table]:
     """Add up the filters of one range of keys and tell each block which of its phrases are frequent."""
     def run(filters: pa.Table) -> pa.Table:
         bucket = filters["bucket"][0].as_py()
-        parts = [read_filter(bucket, skip, *row) for row in zip(
+        parts = [read_filter(width - skip, *row) for row in zip(
             filters["slots"].to_pylist(), filters["runs"].to_pylist(), filters["rests"].to_pylist(),
             filters["counts"].to_pylist(), _arrays(filters, "large"))]
         keys, counts = (np.concatenate(c) for c in zip(*parts))
@@ -226,7 +242,7 @@ def _merge(least: int, skip: int) -> Callable[[pa.Table], pa.Table]:
         frequent = total >= least
         found, total = keys[order[start[frequent]]], total[frequent]
         ids = np.arange(len(found), dtype=np.int64) << skip | bucket
-        plain = unmix(found).view(np.int64)
+        plain = restored(found | np.uint64(bucket << (width - skip)), width).view(np.int64)
         rows = [{"keys": plain, "ids": ids, "counts": total}]
         for block, (own, _) in zip(filters["block"].to_pylist(), parts):
             at = np.minimum(np.searchsorted(found, own), max(len(found) - 1, 0))
@@ -239,13 +255,13 @@ def _merge(least: int, skip: int) -> Callable[[pa.Table], pa.Table]:
     return run
 
 
-def _lengthen(bits: int, skip: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _lengthen(bits: int, width: int, skip: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """The frequent phrases of a block that are a word longer, and counts of the next ones."""
     def run(state: pa.Table, replies: pa.Table) -> pa.Table:
         if not len(replies) or not len(state):
             return _LEVEL.empty_table()
-        grams = next(_arrays(state, "grams"))
-        lasts = next(_arrays(state, "lasts")) if state["lasts"][0].is_valid else grams
+        grams = unpacked_numbers(state["grams"][0].as_py())
+        lasts = unpacked_numbers(state["lasts"][0].as_py()) if state["lasts"][0].is_valid else grams
         keys = np.concatenate(list(_arrays(replies, "keys"))).view(np.uint64)
         order = np.argsort(keys)
         keys, ids = keys[order], np.concatenate(list(_arrays(replies, "ids")))[order]
@@ -253,7 +269,7 @@ def _lengthen(bits: int, skip: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
         out = np.full(len(grams), -1, dtype=np.int64)
         out[at] = np.where(keys[place] == wanted, ids[place], -1)
-        return _level(state["block"][0].as_py(), out, np.append(lasts[1:], -1), bits, skip)
+        return _level(state["block"][0].as_py(), out, np.append(lasts[1:], -1), bits, width, skip)
     return run
 
 
@@ -305,16 +321,18 @@ def mine_collocations(docs: DataFrame, longest: int = 5, least: int = 100, top:
     words = (counted.where("block is null").select("lang", F.inline(F.arrays_zip("ids", "words", "counts")))
              .toDF("lang", "id", "phrase", "a"))
     bits = max((words.agg(F.max("id")).first()[0] or 0).bit_length(), 1)
+    width = max(2 * bits, skip)
     level = materialize(blocks.where("bucket is null").select("block", "codes").groupBy("block")
                         .cogroup(counted.where("block is not null").select("block", "at", "ids").groupBy("block"))
-                        .applyInArrow(_name_words(bits, skip), _LEVEL_TYPES), "phrase-level")
+                        .applyInArrow(_name_words(bits, width, skip), _LEVEL_TYPES), "phrase-level")
     levels, shorter = [words.select("lang", "phrase", F.lit(1).alias("size"), "a")], words
     for length in range(2, longest + 1):
         merged = materialize(level.where("bucket is not null").drop("grams", "lasts").groupBy("bucket")
-                             .applyInArrow(_merge(least, skip), _MERGED), "phrase-counts")
+                             .applyInArrow(_merge(least, width, skip), _MERGED), "phrase-counts")
         found = merged.where("block is null").select(F.inline(F.arrays_zip("keys", "ids", "counts")))
         most = found.agg(F.max("ids")).first()[0] or 0
-        if most.bit_length() + bits > 64:
+        width = max(most.bit_length() + bits, skip)
+        if width > 64:
             raise OverflowError(f"{most} phrases of {length} words with word ids of {bits} bits exceed 64-bit keys")
         last = words.select(F.col("id").alias("last"), F.col("phrase").alias("word"))
         key = F.col("keys")
@@ -327,7 +345,7 @@ def mine_collocations(docs: DataFrame, longest: int = 5, least: int = 100, top:
         if length < longest:
             level = materialize(level.where("bucket is null").select("block", "grams", "lasts").groupBy("block")
                                 .cogroup(merged.where("block is not null").groupBy("block"))
-                                .applyInArrow(_lengthen(bits, skip), _LEVEL_TYPES), "phrase-level")
+                                .applyInArrow(_lengthen(bits, width, skip), _LEVEL_TYPES), "phrase-level")
     phrases = levels[0]
     for level in levels[1:]:
         phrases = phrases.unionByName(level)

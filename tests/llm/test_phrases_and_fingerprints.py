@@ -10,9 +10,8 @@ import pyarrow as pa
 import pytest
 
 from panelspark.llm import collocations
-from panelspark.llm.collocations import mine_collocations, pack_filter, read_filter, unmix
+from panelspark.llm.collocations import mine_collocations, pack_filter, permuted, read_filter, restored
 from panelspark.llm.fingerprints import document_fingerprints, fingerprints, fingerprints_after_edits, likeness
-from panelspark.llm.text import mix
 from panelspark.llm.vector_codes import compress_vectors, exact_products, largest_component
 
 
@@ -70,16 +69,17 @@ def test_no_collocations_without_text(spark):
     assert mine_collocations(docs.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("size, skip", [(0, 0), (1, 3), (5_000, 0), (5_000, 4)])
-def test_filters_lose_nothing(size, skip):
+@pytest.mark.parametrize("size, width", [(0, 3), (1, 0), (6, 3), (5_000, 21), (5_000, 64)])
+def test_filters_lose_nothing(size, width):
     rng = np.random.default_rng(3)
-    keys = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64) * np.uint64(2) >> np.uint64(skip))
-    bucket = 5 if skip else 0
-    keys = keys | np.uint64(bucket << (64 - skip)) if skip else keys
+    keys = np.unique(rng.integers(0, 2**width, size, dtype=np.uint64)) if width < 64 else \
+        np.unique(rng.integers(0, 2**63, size, dtype=np.uint64) * np.uint64(2))
     counts = rng.integers(1, 400, len(keys))
-    found, number = read_filter(bucket, skip, *pack_filter(keys, counts, skip))
+    found, number = read_filter(width, *pack_filter(keys, counts, width))
     assert (found == keys).all() and (number == counts).all()
-    assert (unmix(mix(keys)) == keys).all()
+    if width:
+        spread = permuted(keys, width)
+        assert (restored(spread, width) == keys).all() and (width == 64 or spread.max(initial=0) < 2**width)
 
 
 def test_edited_texts_and_their_likeness(spark):
