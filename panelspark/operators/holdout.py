@@ -46,12 +46,13 @@ def compare_models(observed: DataFrame, regular: DataFrame, grid: DataFrame, mon
         F.count_if(before).cast("int").alias("n_train"), F.count_if(after).cast("int").alias("n_test")), "holdout-sizes")
     cuts = sizes.where("n_train >= 2").select("country", "cutoff")
     tests = observed.join(cuts, "country").where(after).select("country", "month", F.col("value").alias("y"))
-    training = regular.join(cuts, "country").where(before).drop("cutoff")
+    gapped = regular.select("country", "month").join(observed, ["country", "month"], "left")
+    training = gapped.join(cuts, "country").where(before).drop("cutoff")
     best = materialize(sarima.best_orders(sarima.search(series_arrays(training), grid)), "holdout-orders")
     days = 31 * months
     fitted = {"linear_trend": backtest.linear_predictions(observed, cuts, days),
               "additive": additive.backtest(series_arrays(observed), cuts, days),
-              "sarima": sarima.backtest(series_arrays(regular), cuts, best, days)}
+              "sarima": sarima.backtest(series_arrays(gapped), cuts, best, days)}
     forecasts = _naive(observed, regular, cuts, tests)
     for name, found in fitted.items():
         forecasts = forecasts.unionByName(found.select("country", F.lit(name).alias("model"), "month", "yhat"))

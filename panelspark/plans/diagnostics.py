@@ -51,7 +51,11 @@ def adf_stationarity(spark: SparkSession, root: str) -> DataFrame:
 
 def series_diagnostics(spark: SparkSession, root: str) -> DataFrame:
     """One summary row per series: size, gaps, status, ADF and first autocorrelations."""
-    monthly = stored_monthly_spread_means(spark, root)
+    return diagnose(stored_monthly_spread_means(spark, root))
+
+
+def diagnose(monthly: DataFrame) -> DataFrame:
+    """``series_diagnostics`` of monthly means."""
     profile = series.series_profile(monthly)
     status = (F.when((F.col("n_missing") == 0) & (F.col("n_rows") >= ADF_MIN)
                      & ~F.col("is_constant"), F.lit("ok"))

@@ -1,7 +1,7 @@
 """Forecasting queries over a folder holding ``spread_quotes``: the additive model
 and seasonal ARIMA, their backtests, and model comparisons.
 
-Series are the non-empty months of the monthly means. Each fit is per series (or
+Series are the monthly means; empty months are skipped, not filled. Each fit is per series (or
 per series and cutoff, or per series and candidate order) inside ``mapInPandas``;
 Spark spreads those units over the cluster and shuffles only arrays of a few
 hundred numbers per unit.
@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.operators import additive, backtest, holdout, sarima, series
+from panelspark.operators.models import fit_and_predict, standard_models, with_lowest_error
+from panelspark.plans.diagnostics import diagnose
 from panelspark.plans.spreads import stored_monthly_spread_means
 from panelspark.session import materialize
 
@@ -24,14 +26,19 @@ def _valued(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _regular(monthly: DataFrame) -> DataFrame:
-    """Gap-free monthly series for seasonal ARIMA: empty months filled forward,
+    """Gap-free monthly series for the seasonal random walk: empty months filled forward,
     leading empty months dropped."""
     return (series.fill_forward(monthly).where(F.col("filled_value").isNotNull())
             .select("country", "month", F.col("filled_value").alias("value")))
 
 
+def _with_gaps(monthly: DataFrame) -> DataFrame:
+    """Every month between the first and the last of a series, its value null where it has none."""
+    return monthly.select("country", "month", F.col("mean_value").alias("value"))
+
+
 def _sarima_arrays(spark: SparkSession, root: str) -> DataFrame:
-    return series.series_arrays(_regular(stored_monthly_spread_means(spark, root)))
+    return series.series_arrays(_with_gaps(stored_monthly_spread_means(spark, root)))
 
 
 def additive_fit(spark: SparkSession, root: str) -> DataFrame:
@@ -129,30 +136,113 @@ def sarima_one_step_predictions(spark: SparkSession, root: str, last: int = 72,
 
 def sarima_forecast_job(spark: SparkSession, root: str, last: int = 72,
                         grid: DataFrame | None = None) -> DataFrame:
-    """The whole run per series: order, AIC, refit status and one-step MSE and RMSE."""
-    arrays = _sarima_arrays(spark, root)
+    """The whole run, a row for every series: diagnosis, order, AIC, refit and one-step MSE and RMSE.
+
+    A series that has no model keeps its row, with status ``failed`` and the reason.
+    """
+    monthly = stored_monthly_spread_means(spark, root)
+    arrays = series.series_arrays(_with_gaps(monthly))
     models = materialize(sarima.refit(arrays, _stored_best(arrays, grid)), "sarima-models")
-    preds = sarima.one_step_predictions(models, last)
-    err = sarima.one_step_error(preds)
-    return (models.select("country", "status", "order", "seasonal_order", "aic", "converged")
+    diagnosis = diagnose(monthly).withColumnRenamed("status", "diagnosis")
+    err = sarima.one_step_error(sarima.one_step_predictions(models, last))
+    return (diagnosis.join(models.select("country", "status", "message", "order", "seasonal_order", "aic", "converged"), "country")
             .join(err, "country", "left"))
 
 
+def model_fit_report(spark: SparkSession, root: str, grid: DataFrame | None = None) -> DataFrame:
+    """For every series and model whether the fit reached its optimum, and if not, why.
+
+    status is ``fitted``, ``not_converged`` (there are parameters, but the search stopped
+    early) or ``failed``.
+    """
+    monthly = stored_monthly_spread_means(spark, root)
+    sizes = monthly.groupBy("country").agg(F.count("mean_value").alias("n_months"))
+    arrays = series.series_arrays(_with_gaps(monthly))
+    fits = {"sarima": sarima.refit(arrays, _stored_best(arrays, grid)),
+            "additive": additive.fit_models(series.series_arrays(series.valued_series(monthly)))}
+    found = None
+    for name, models in fits.items():
+        own = models.select("country", F.lit(name).alias("model"), "status", "message", "converged")
+        found = own if found is None else found.unionByName(own)
+    expected = sizes.select("country", F.explode(F.array(*map(F.lit, fits))).alias("model"), "n_months")
+    ok = F.coalesce(F.col("status") == "ok", F.lit(False))
+    status = F.when(ok & F.col("converged"), "fitted").when(ok, "not_converged").otherwise("failed")
+    reason = (F.when(status == "not_converged", "the search stopped before the optimum")
+              .when(status == "failed", F.coalesce("message", F.lit("no month has a value"))))
+    return expected.join(found, ["country", "model"], "left").select(
+        "country", "model", "n_months", status.alias("status"), reason.alias("message"))
+
+
+def spread_forecast_run(spark: SparkSession, root: str, out: str, periods: int = FORECAST_MONTHS,
+                        grid: DataFrame | None = None) -> DataFrame:
+    """Test every model on each series' last year, refit the best one on all months and forecast.
+
+    The test months are those after the latest backtest cutoff; orders are chosen and models
+    fitted without them. A series too short for a cutoff uses the random walk, and so does one
+    whose best model can't be refitted. Writes ``test_errors`` (each model's error),
+    ``status`` (each model's outcome, failures with their reason) and ``forecast`` under
+    ``out``, and returns the forecast: country, month, model, test_rmse, yhat and its 95 % interval.
+    """
+    monthly, models = stored_monthly_spread_means(spark, root), standard_models(spark, grid)
+    valued = series.valued_series(monthly)
+    ends = valued.groupBy("country").agg(F.max("month").alias("last"))
+    gapped = _with_gaps(monthly).join(ends, "country").where(F.col("month") <= F.col("last"))
+    latest = materialize(backtest.cutoffs(valued).groupBy("country").agg(F.max("cutoff").alias("cutoff")), "last-cutoffs")
+    names = F.explode(F.array(*(F.lit(m.name) for m in models))).alias("model")
+
+    cut = gapped.join(latest, "country")
+    ahead = cut.where("month > cutoff").groupBy("country").agg(F.array_sort(F.collect_list("month")).alias("ahead"))
+    training = materialize(series.series_arrays(cut.where("month <= cutoff").select("country", "month", "value"))
+                           .join(ahead, "country"), "forecast-training")
+    tested = materialize(fit_and_predict(training, training.select("country", names), models), "forecast-tests")
+    error = F.col("value") - F.col("yhat")
+    errors = tested.where("status = 'ok'").join(valued, ["country", "month"]).groupBy("country", "model").agg(
+        F.sqrt(F.avg(error * error)).alias("test_rmse"))
+    errors.write.mode("overwrite").parquet(f"{out}/test_errors")
+    errors = spark.read.parquet(f"{out}/test_errors")
+
+    best = with_lowest_error(errors)
+    walk = F.lit("random_walk").alias("model")
+    wanted = best.select("country", "model").union(ends.select("country", walk)).distinct()
+    steps = F.transform(F.sequence(F.lit(1), F.lit(periods)), lambda i: F.add_months(F.element_at("months", -1), i))
+    whole = series.series_arrays(gapped.select("country", "month", "value")).withColumn("ahead", steps)
+    final = materialize(fit_and_predict(whole, wanted, models), "forecast-refits")
+    outcome = tested.select("country", "model", F.lit("test").alias("stage"), "status", "message").distinct().unionByName(
+        final.select("country", "model", F.lit("forecast").alias("stage"), "status", "message").distinct())
+    outcome.write.mode("overwrite").parquet(f"{out}/status")
+
+    made = final.where("status = 'ok'")
+    used = (made.select("country", "model").distinct().join(errors, ["country", "model"], "left")
+            .groupBy("country").agg(F.min_by(F.struct("model", "test_rmse"), F.coalesce("test_rmse", F.lit(float("inf")))).alias("u"))
+            .select("country", "u.model", "u.test_rmse"))
+    forecast = made.join(used, ["country", "model"]).select(
+        "country", "month", "model", "test_rmse", "yhat", "yhat_lower", "yhat_upper")
+    forecast.write.mode("overwrite").parquet(f"{out}/forecast")
+    return spark.read.parquet(f"{out}/forecast")
+
+
 def residual_diagnostics(spark: SparkSession, root: str,
                          grid: DataFrame | None = None) -> DataFrame:
     """Standardized residuals, histogram and density, normal Q-Q pairs and correlogram."""
     return sarima.residual_diagnostics(sarima_refit(spark, root, grid))
 
 
-def sarima_backtest(spark: SparkSession, root: str, grid: DataFrame | None = None) -> DataFrame:
-    """Rolling-origin backtest of each series' selected order, with horizon metrics.
+def sarima_backtest_predictions(spark: SparkSession, root: str,
+                                grid: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Forecasts of each series' selected order for the test months of every cutoff, and the cutoffs.
 
-    Models are fitted on gap-free series, but only months with an observed mean are scored.
+    Only months with an observed mean are scored.
     """
     monthly = stored_monthly_spread_means(spark, root)
-    valued, arrays = series.valued_series(monthly), series.series_arrays(_regular(monthly))
-    preds = sarima.backtest(arrays, backtest.cutoffs(valued), _stored_best(arrays, grid))
-    preds = materialize(preds.join(valued, ["country", "month"], "left_semi"), "sarima-backtest")
+    valued, arrays = series.valued_series(monthly), series.series_arrays(_with_gaps(monthly))
+    cuts = materialize(backtest.cutoffs(valued), "cutoffs")
+    preds = sarima.backtest(arrays, cuts, _stored_best(arrays, grid))
+    return materialize(preds.join(valued, ["country", "month"], "left_semi"), "sarima-backtest"), cuts
+
+
+def sarima_backtest(spark: SparkSession, root: str, grid: DataFrame | None = None) -> DataFrame:
+    """Rolling-origin backtest of each series' selected order, with horizon metrics."""
+    preds, _ = sarima_backtest_predictions(spark, root, grid)
     return backtest.horizon_metrics(preds, with_coverage=True)
 
 

@@ -132,13 +132,18 @@ def run_scorecard(spark: SparkSession, root: str, store: str) -> DataFrame:
     return spark.read.parquet(_path(store, "scorecard"))
 
 
-def write_backtest_reports(metrics: DataFrame, store: str, name: str) -> DataFrame:
-    """Horizon metrics as one CSV per country and the summary as one CSV with a header."""
+def write_backtest_reports(metrics: DataFrame, store: str, name: str, countries: DataFrame | None = None) -> DataFrame:
+    """Horizon metrics as one CSV per country and the summary as one CSV with a header.
+
+    All of ``countries`` have a row in the summary, with nulls where there are no metrics.
+    """
     metrics_path = _path(store, "reports", name, "horizon_metrics")
     metrics.write.mode("overwrite").parquet(metrics_path + "_table")
     stored = metrics.sparkSession.read.parquet(metrics_path + "_table")
     files.write_horizon_metrics(stored, metrics_path)
     summary = backtest.backtest_summary(stored)
+    if countries is not None:
+        summary = countries.join(summary, "country", "left")
     files.write_summary(summary, _path(store, "reports", name, "summary"))
     return summary
 
@@ -153,6 +158,18 @@ def additive_backtest_job(spark: SparkSession, root: str, store: str) -> DataFra
     return write_backtest_reports(fc.additive_horizon_metrics(spark, root), store, "additive")
 
 
+def sarima_backtest_job(spark: SparkSession, root: str, store: str, grid: DataFrame | None = None) -> DataFrame:
+    """The seasonal ARIMA backtest summary, a row for every country with a cutoff.
+
+    Writes the horizon metrics and the summary like the other backtests, and the cutoffs whose
+    refit failed to ``reports/sarima/failed_cutoffs``. A country where all failed has nulls.
+    """
+    preds, cuts = fc.sarima_backtest_predictions(spark, root, grid)
+    failed = cuts.join(preds, ["country", "cutoff"], "left_anti").select("country", "cutoff", "n_train")
+    failed.write.mode("overwrite").parquet(_path(store, "reports", "sarima", "failed_cutoffs"))
+    return write_backtest_reports(backtest.horizon_metrics(preds), store, "sarima", cuts.select("country").distinct())
+
+
 def ingest_quotes(spark: SparkSession, root: str, store: str) -> DataFrame:
     """Merge raw quotes into the clean table by quote id and report the counts.
 
@@ -214,3 +231,11 @@ def additive_backtest_summary_job(spark: SparkSession, root: str) -> DataFrame:
 
 def spread_quote_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     return ingest_quotes(spark, root, store_dir(spark, "quote-ingest"))
+
+
+def sarima_backtest_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    return sarima_backtest_job(spark, root, store_dir(spark, "sarima-backtest"))
+
+
+def spread_forecast_job(spark: SparkSession, root: str) -> DataFrame:
+    return fc.spread_forecast_run(spark, root, store_dir(spark, "spread-forecast"))

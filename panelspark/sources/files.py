@@ -129,10 +129,10 @@ def write_indicators(panel: DataFrame, path: str, key: str = "indicator",
 
 def write_horizon_metrics(metrics: DataFrame, path: str) -> None:
     """One CSV per country (``country=<code>`` folders), integer horizon days, a header
-    and no index column."""
+    and no index column. Files of countries that are no longer present are replaced too."""
     (metrics.withColumn("horizon_days", F.col("horizon_days").cast("int"))
      .repartition("country").write.mode("overwrite").partitionBy("country")
-     .option("header", True).csv(path))
+     .option("partitionOverwriteMode", "static").option("header", True).csv(path))
 
 
 def write_summary(summary: DataFrame, path: str) -> None:

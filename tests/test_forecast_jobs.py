@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from panelspark.operators import holdout, sarima
 from panelspark.operators.series import series_arrays
-from panelspark.plans import indicators, jobs, spreads
+from panelspark.plans import forecasting, indicators, jobs, spreads
 from panelspark.streaming import quotes as stream
 
 
@@ -107,3 +107,54 @@ def test_raw_files_reach_the_panel_and_the_monthly_means(spark, tmp_path):
     assert indicators.latest_indicator_values(spark, root).count() == 2
     month = spreads.monthly_spread_means(spark, root).first()
     assert (month.country, month.month, month.mean_value) == ("AAA", dt.date(2020, 1, 1), 15.0)
+
+
+def _quotes(spark, folder, values):
+    """A table of quotes with one quote a month, made up for the test."""
+    rows = [(1000 * i + at, country, "XS0000000000", "index", month.strftime("%d/%m/%Y"), None if value is None else float(value),
+             dt.datetime(2024, 1, 1)) for i, (country, series) in enumerate(values.items())
+            for at, (month, value) in enumerate(zip(pd.date_range("2012-01-15", periods=len(series), freq="30D"), series))]
+    spark.createDataFrame(rows, "quote_id long, country string, instrument string, source string, quote_date string, "
+                                "value double, received_at timestamp").write.parquet(f"{folder}/spread_quotes.parquet")
+    return str(folder)
+
+
+def test_whole_forecasting_runs_report_every_series(spark, tmp_path):
+    rng = np.random.default_rng(8)
+    wave = 300 + 60 * np.sin(np.arange(96) * 2 * np.pi * 30 / 365.25) + rng.normal(0, 2, 96)
+    root = _quotes(spark, tmp_path / "in", {"WAV": wave, "RND": 200 + np.cumsum(rng.normal(0, 4, 80)), "TRI": [5.0, 6.0, 7.0],
+                                            "NUL": [None, None], "CON": [250.0] * 40})
+    grid = sarima.order_grid(spark, max_order=1)
+    report = {(r.country, r.model): r for r in forecasting.model_fit_report(spark, root, grid).collect()}
+    assert len(report) == 10 and report["WAV", "sarima"].status == report["RND", "additive"].status == "fitted"
+    assert all(report[name].status == "failed" and report[name].message for name in [("NUL", "sarima"), ("NUL", "additive"), ("TRI", "sarima")])
+    job = {r.country: r for r in forecasting.sarima_forecast_job(spark, root, grid=grid).collect()}
+    assert set(job) == {"WAV", "RND", "TRI", "NUL", "CON"} and job["WAV"].rmse > 0 and job["CON"].status == "failed"
+
+    out = str(tmp_path / "out")
+    found = forecasting.spread_forecast_run(spark, root, out, grid=grid).toPandas()
+    assert found.groupby("country").size().to_dict() == {"WAV": 36, "RND": 36, "TRI": 36, "CON": 36}
+    errors = {(r.country, r.model): r.test_rmse for r in spark.read.parquet(f"{out}/test_errors").collect()}
+    for country, rows in found.groupby("country"):
+        own = [error for (name, _), error in errors.items() if name == country]
+        assert rows.model.nunique() == 1 and (not own or rows.test_rmse.iloc[0] == min(own))
+    assert found[found.country == "WAV"].model.iloc[0] != "random_walk"
+    short = found[found.country == "TRI"]
+    assert (short.model == "random_walk").all() and (short.yhat == 7.0).all() and short.test_rmse.isna().all()
+    assert ((found.yhat_lower <= found.yhat) & (found.yhat <= found.yhat_upper)).all()
+
+
+def test_report_files_of_dropped_countries_go_and_failed_folds_are_listed(spark, tmp_path):
+    rng = np.random.default_rng(8)
+    series = {name: 200 + np.cumsum(rng.normal(0, 4, 80)) for name in ("AAA", "BBB")}
+    grid, store = sarima.order_grid(spark, max_order=1, seasonal=False), str(tmp_path / "out")
+    both = jobs.sarima_backtest_job(spark, _quotes(spark, tmp_path / "two", series | {"CON": [250.0] * 80}), store, grid).collect()
+    assert {r.country: r.rmse_avg is not None for r in both} == {"AAA": True, "BBB": True, "CON": False}
+    failed = spark.read.parquet(f"{store}/reports/sarima/failed_cutoffs")
+    assert {r.country for r in failed.collect()} == {"CON"}
+    del series["BBB"]
+    jobs.sarima_backtest_job(spark, _quotes(spark, tmp_path / "one", series), store, grid)
+    metrics = spark.read.option("header", True).csv(f"{store}/reports/sarima/horizon_metrics")
+    assert {r.country for r in metrics.select("country").distinct().collect()} == {"AAA"}
+    summary = spark.read.option("header", True).csv(f"{store}/reports/sarima/summary").collect()
+    assert [r.country for r in summary] == ["AAA"] and float(summary[0].rmse_avg) >= float(summary[0].mae_avg)

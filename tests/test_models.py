@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from panelspark.operators import additive, sarima, series
@@ -53,10 +54,51 @@ def test_ar1_coefficient_is_recovered():
 
 
 def test_forecast_sd_of_random_walk_grows_with_the_square_root_of_h():
-    layout = sarima.Layout(0, 0, 0, 0, 12)
-    point, sd = sarima._forecast(np.array([1.0, 2.0, 3.0]), np.zeros(0),
-                                 sarima.Candidate(0, 1, 0, 0, 0, 0, 12), layout, 4.0, 4)
-    assert np.allclose(point, 3.0) and np.allclose(sd, 2.0 * np.sqrt([1, 2, 3, 4]))
+    y = np.cumsum(np.random.default_rng(3).normal(size=40))
+    fit = sarima.refit_series(y, sarima.Candidate(0, 1, 0, 0, 0, 0, 12), steps=4)
+    assert np.allclose(fit["forecast"], y[-1])
+    assert np.allclose(fit["deviations"], math.sqrt(fit["sigma2"]) * np.sqrt([1, 2, 3, 4]))
+
+
+def normal_density(y, theta, cand):
+    """Log-likelihood of the months after the order's lags, from their full covariance matrix."""
+    layout, start = sarima.Layout(cand.p, cand.q, cand.P, cand.Q, cand.s), sarima.lags_of(cand)
+    ar, ma = (poly[0] for poly in layout.polys(np.array([theta]), cand.d, cand.D))
+    rows = len(y) - start
+    shocks, values = np.zeros((rows, rows + len(ma) - 1)), np.zeros((rows, len(y)))
+    for t in range(rows):
+        shocks[t, t:t + len(ma)] = ma[::-1]
+        values[t, t + start - len(ar) + 1:t + start + 1] = ar[::-1]
+    own = np.linalg.inv(values[:, start:])
+    seen = np.isfinite(y[start:])
+    error = (y[start:] + own @ values[:, :start] @ y[:start])[seen]
+    cov = (own @ shocks @ shocks.T @ own.T)[np.ix_(seen, seen)]
+    count = seen.sum()
+    sigma2 = error @ np.linalg.solve(cov, error) / count
+    return -0.5 * (count * math.log(2 * math.pi * sigma2) + np.linalg.slogdet(cov)[1] + count)
+
+
+@pytest.mark.parametrize("cand, theta", [
+    (sarima.Candidate(1, 1, 1, 0, 0, 0, 12), [0.5, 0.4]), (sarima.Candidate(1, 0, 2, 0, 1, 1, 12), [0.5, 0.3, -0.2, 0.6]),
+    (sarima.Candidate(0, 1, 0, 1, 0, 2, 12), [0.4, 0.3, 0.2]), (sarima.Candidate(2, 0, 0, 0, 0, 0, 12), [0.7, 0.35])])
+def test_likelihood_is_the_normal_density_of_the_observed_months(cand, theta):
+    y = 20 + np.cumsum(np.random.default_rng(4).normal(size=60))
+    y[[30, 31, 45, 59]] = np.nan
+    start = sarima.lags_of(cand)
+    layout = sarima.Layout(cand.p, cand.q, cand.P, cand.Q, cand.s)
+    left, _ = sarima.scaled_residuals(np.array([theta]), y, cand.d, cand.D, layout, start)
+    _, loglik = sarima.aic_of(float((left ** 2).sum()), int(np.isfinite(y[start:]).sum()), len(theta))
+    assert loglik == pytest.approx(normal_density(y, theta, cand))
+
+
+def test_two_years_are_enough_for_an_order_and_a_refit():
+    y = 200 + np.cumsum(np.random.default_rng(6).normal(size=24))
+    rows, months = sarima.search_series(y, sarima.grid_candidates())
+    fine = [row for row in rows if row[4] == "ok"]
+    assert months == 12 and len(fine) > 50
+    best = min(fine, key=lambda row: row[1])[0]
+    assert math.isfinite(sarima.refit_series(y, best)["loglik"])
+    assert {row[4] for row in sarima.search_series(y[1:], sarima.grid_candidates())[0]} == {"too_short"}
 
 
 def test_additive_model_continues_line_and_yearly_wave():
@@ -100,8 +142,9 @@ def test_bad_series_get_a_status_and_do_not_fail_the_job(spark):
     assert "OK" in best and "TRI" not in best
     statuses = {r.country: r.status for r in additive.fit_models(arrays).collect()}
     assert statuses["OK"] == "ok" and statuses["ONE"] == "failed"
-    models = sarima.refit(arrays, sarima.best_orders(found))
-    assert models.where(F.col("country") == "OK").first().status == "ok"
+    models = {r.country: r for r in sarima.refit(arrays, sarima.best_orders(found)).collect()}
+    assert {name: r.status for name, r in models.items()} == {"OK": "ok", "CON": "failed", "TRI": "failed", "ONE": "failed"}
+    assert "3 months with a value" in models["TRI"].message
 
 
 def test_results_do_not_depend_on_partitioning(spark):
