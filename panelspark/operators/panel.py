@@ -15,7 +15,7 @@ would be in a grouping.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -63,3 +63,19 @@ def minmax_scale(latest: DataFrame, key: str = "indicator_id", value: str = "val
     lo, hi = F.col("_lo"), F.col("_hi")
     scaled = F.try_divide((F.col(value) - lo) * F.lit(100.0), F.when(hi != lo, hi - lo))
     return _join_back(latest, bounds, [key]).withColumn(out, scaled).drop("_lo", "_hi")
+
+
+def latest_rows_as_of_years(panel: DataFrame) -> DataFrame:
+    """``latest_rows`` as each year with any value would have shown them, with that year as ``as_of``.
+
+    A row stays a country's latest from its own year to the one before the next with a value, so
+    the panel is swept once and not once a year.
+    """
+    valued = panel.where(F.col("value").isNotNull())
+    years = valued.agg(F.array_sort(F.collect_set("year"))).scalar()
+    turns = Window.partitionBy("indicator_id", "country").orderBy("year")
+    spans = (valued.select("indicator_id", "country", "year").distinct()
+             .withColumn("_until", F.coalesce(F.lead("year").over(turns), F.lit(2**31 - 1))))
+    rows = _join_back(panel, spans, ["indicator_id", "country", "year"]).withColumn("_years", years)
+    shown = F.filter("_years", lambda y: (y >= F.col("year")) & (y < F.col("_until")))
+    return rows.select(*panel.columns, F.explode(shown).alias("as_of"))

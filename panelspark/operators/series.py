@@ -14,22 +14,26 @@ from pyspark.sql import functions as F
 from panelspark.functions.scalars import country_code, month_start
 
 
-def month_stats(clean: DataFrame) -> DataFrame:
-    """Per country and month with any quote: quotes, valued quotes and their sum."""
-    return clean.groupBy("country", month_start("quote_date").alias("month")).agg(
+def month_stats(clean: DataFrame, *keys: str) -> DataFrame:
+    """Per country and month with any quote, and per ``keys``: quotes, valued quotes and their sum."""
+    return clean.groupBy(*keys, "country", month_start("quote_date").alias("month")).agg(
         F.count(F.lit(1)).alias("n_quotes"),
         F.count("value").alias("n_values"),
         F.sum("value").alias("_sum"))
 
 
 def monthly_means(clean: DataFrame) -> DataFrame:
-    """(country, month, mean_value, n_values); empty months inside the range are NULL.
+    """(country, month, mean_value, n_values); empty months inside the range are NULL."""
+    return means_of(month_stats(clean))
+
+
+def means_of(stats: DataFrame) -> DataFrame:
+    """``monthly_means`` from the sums that ``month_stats`` gives.
 
     Each month with a quote also emits the empty months up to the next month with
     a quote (found with ``lead``), so the regular calendar comes from one pass over
     the monthly aggregates, without a second scan of the quotes to build a grid.
     """
-    stats = month_stats(clean)
     nxt = F.lead("month").over(Window.partitionBy("country").orderBy("month"))
     last = F.coalesce(F.add_months(F.col("_next"), -1), F.col("month"))
     spread = (stats.withColumn("_next", nxt)

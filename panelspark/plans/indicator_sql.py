@@ -332,3 +332,24 @@ SELECT card.country, card.overall_score, card.adjusted_score, max(tail.month) AS
        avg(tail.mean_value) AS spread_12m
 FROM card JOIN tail ON tail.country = card.country
 GROUP BY card.country, card.overall_score, card.adjusted_score"""
+
+SCORE_HISTORY_SQL = _with(CLEAN_PANEL_CTES + """,
+years AS (SELECT DISTINCT year AS as_of FROM clean_panel WHERE value IS NOT NULL),
+latest AS (
+  SELECT * FROM (
+    SELECT *, max(CASE WHEN value IS NOT NULL THEN year END) OVER (PARTITION BY as_of, indicator_id, country) AS ly
+    FROM clean_panel JOIN years ON year <= as_of) WHERE year = ly),
+bounds AS (SELECT as_of, indicator_id, min(value) AS mn, max(value) AS mx FROM latest GROUP BY ALL),
+scores AS (
+  SELECT as_of, indicator_id, country, avg(CASE WHEN higher_is_better THEN 100.0 * (value - mn) / (mx - mn)
+                                                ELSE 100.0 - 100.0 * (value - mn) / (mx - mn) END) AS score
+  FROM latest JOIN bounds USING (as_of, indicator_id)
+  JOIN (SELECT DISTINCT indicator_id, higher_is_better FROM indicator_catalog) USING (indicator_id)
+  WHERE mx <> mn AND value IS NOT NULL GROUP BY ALL),
+pillars AS (
+  SELECT as_of, country, category, sum(weight * score) / sum(weight) AS s
+  FROM scores JOIN (SELECT DISTINCT indicator_id, category, weight FROM indicator_catalog WHERE category IN ('E', 'S', 'G'))
+  USING (indicator_id) GROUP BY ALL)""", """
+SELECT as_of AS year, country, max(s) FILTER (category = 'E') AS score_e, max(s) FILTER (category = 'S') AS score_s,
+       max(s) FILTER (category = 'G') AS score_g, avg(s) AS overall_score
+FROM pillars GROUP BY as_of, country""")

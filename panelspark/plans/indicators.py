@@ -259,6 +259,19 @@ def overall_scores(spark: SparkSession, root: str, which: str = "latest") -> Dat
     return scoring.overall_scores(pillar_scores(spark, root, which))
 
 
+def score_history(spark: SparkSession, root: str) -> DataFrame:
+    """Pillar and overall scores of every past year, from what was known of the years up to it."""
+    catalog = tables.indicator_catalog(spark, root)
+    pulled = materialize(indicator_pull_ingest(spark, root), "pull-panel")
+    # Each year is scored by itself: bounds per indicator and year, scores per country and year.
+    latest = panel.latest_rows_as_of_years(pulled).withColumn("scale", F.struct("indicator_id", "as_of"))
+    scaled = panel.minmax_scale(latest, key="scale").withColumn("country", F.struct("as_of", "country"))
+    pillars = materialize(scoring.pillar_scores(scoring.indicator_scores(scaled, catalog), catalog), "pillar-history")
+    by_pillar = [F.max(F.when(F.col("pillar") == p, F.col("pillar_score"))).alias(f"score_{p.lower()}") for p in scoring.PILLARS]
+    rows = pillars.groupBy("country").agg(*by_pillar, F.avg("pillar_score").alias("overall_score"))
+    return rows.select(F.col("country.as_of").alias("year"), "country.country", "score_e", "score_s", "score_g", "overall_score")
+
+
 def gdp_adjusted_scores(spark: SparkSession, root: str) -> DataFrame:
     """Overall score minus its fit on log GDP per head."""
     catalog = tables.indicator_catalog(spark, root)

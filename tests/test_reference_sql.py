@@ -41,6 +41,7 @@ CASES = {
     "score_coverage": (ind.score_coverage, isq.SCORE_COVERAGE_SQL),
     "country_scorecard": (ind.country_scorecard, isq.COUNTRY_SCORECARD_SQL),
     "pillar_rankings": (ind.pillar_rankings, isq.PILLAR_RANKINGS_SQL),
+    "score_history": (ind.score_history, isq.SCORE_HISTORY_SQL),
     "overall_score_changes": (ind.overall_score_changes, isq.OVERALL_SCORE_CHANGES_SQL),
     "indicator_views": (ind.indicator_views, isq.INDICATOR_VIEWS_SQL),
     "spread_quote_ingest": (sp.spread_quote_ingest, ssq.SPREAD_QUOTE_INGEST_SQL),
