@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from panelspark.operators import quotes, series
 from panelspark.session import materialize
 
-IDS_PER_RANGE = 1_000_000
+#: Ids in a range. The default makes 64 ranges of ids spread over all positive 64-bit numbers; where
+#: ids count up instead, a million or so lets a delivery of new quotes touch the last ranges only.
+IDS_PER_RANGE = 2**57
 
 _QUOTES = ("quote_id long, country string, instrument string, source string, quote_date string, value double, "
            "received_at timestamp_ntz, _date date, status string, range long")
