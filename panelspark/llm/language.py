@@ -114,7 +114,8 @@ def fit_language(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
     """Train on at most ``rows`` documents (doc_id, text, lang), drawn by a hash of their id.
 
     One stretch of ``TRAINING_CHARS`` characters is taken from a place in each that its
-    id decides. Rows with a null text or language take no part.
+    id decides. Rows with a null text or language take no part. Where none is left, the
+    model knows no language and every text is ``und``.
     """
     ship_package(docs.sparkSession)
     begin = 1 + F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - TRAINING_CHARS, F.lit(1)))
@@ -122,7 +123,7 @@ def fit_language(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
              .select(F.substring("text", begin.cast("int"), F.lit(TRAINING_CHARS)).alias("text"), "lang").toArrow())
     names = tuple(sorted(set(found["lang"].to_pylist())))
     if not names:
-        raise ValueError("no document has both a text and a language")
+        return LanguageModel((), np.zeros(0), np.zeros(0), np.zeros(0), names)
     code = np.array([names.index(x) for x in found["lang"].to_pylist()])
     windows, labels = [], []
     texts = found["text"].combine_chunks()
@@ -145,7 +146,7 @@ def _predict(model: LanguageModel, texts: pa.Array) -> pa.Array:
         best = likely.argmax(axis=1)
         found += [model.names[i] for i in best]
         score.append(likely[np.arange(len(best)), best])
-    return pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(np.concatenate(score))], ["lang", "score"])
+    return pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(np.concatenate(score) if score else np.zeros(0))], ["lang", "score"])
 
 
 def predicted_language(model: LanguageModel) -> Callable[[str], Column]:
@@ -154,6 +155,8 @@ def predicted_language(model: LanguageModel) -> Callable[[str], Column]:
     unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
 
     def column(text: str) -> Column:
+        if not model.names:
+            return unknown
         lettered = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
         return F.when(lettered, predict(F.coalesce(text, F.lit("")))).otherwise(unknown)
 

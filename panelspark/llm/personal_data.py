@@ -26,9 +26,9 @@ LEAST_INSTANCES, LEAST_SCORE = 4, 0.6
 KINDS = ("email", "ip", "card", "phone")
 CONTEXT = "context"
 
-_LOCAL = re.compile(r"[A-Za-z0-9._%+-]*$")
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: A match never begins inside a run of digits, and trying there would take the square of the run's length.
+_IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")

@@ -70,7 +70,8 @@ def text_features(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _features(texts: pa.Array) -> np.ndarray:
-    return np.concatenate([text_features(data, bounds) for _, _, data, bounds in array_blocks(texts)])
+    found = [text_features(data, bounds) for _, _, data, bounds in array_blocks(texts)]
+    return np.concatenate(found) if found else _features(pa.array([""]))[:0]
 
 
 def fit_ranking(features: np.ndarray, good: np.ndarray, seed: int = 1) -> QualityModel:
@@ -106,7 +107,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -
 
     At most ``rows`` labelled documents are used, drawn by a hash of their id. Labels of
     null and documents without a text take no part. With labels of one kind only, every
-    document gets that kind.
+    document gets that kind; without any, all documents are accepted.
     """
     ship_package(docs.sparkSession)
     drawn = (labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
@@ -115,7 +116,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -
     found = (docs.where("text is not null").select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
              .select("quality", features("text").alias("features")).toPandas())
     if found.empty:
-        raise ValueError("no labelled document has a text")
+        return fit_ranking(_features(pa.array([""])), np.array([True]))
     return fit_ranking(np.stack(found["features"].to_numpy()), found["quality"].to_numpy() == 1)
 
 
