@@ -1,33 +1,27 @@
 """Continuous ingestion of spread quotes with Structured Streaming.
 
-Quotes arrive as Parquet files in an input folder, in any order and batching.
-Each micro-batch is handled by ``foreachBatch``:
-
-1. the raw rows are written to ``<table>/log/batch=<id>``, overwriting that folder.
-   Spark's checkpoint records which batch ids have been committed; after a stop or
-   a lost executor the uncommitted batch is replayed with the same id and the same
-   files, so the overwrite makes the replay idempotent: nothing lost, nothing twice;
-2. the monthly means of the countries touched by the batch are recomputed from the
-   log and written to ``<table>/monthly/country=<code>`` with dynamic partition
-   overwrite, so late quotes and corrections update exactly their countries.
+Quotes arrive as Parquet files in an input folder, in any order and batching. Each
+micro-batch is written raw to ``<table>/log/batch=<id>``, overwriting that folder.
+Spark's checkpoint records which batch ids have been committed; after a stop or a lost
+executor the uncommitted batch is replayed with the same id and the same files, so the
+overwrite makes the replay idempotent: nothing lost, nothing twice.
 
 The clean table is the log read through the same rule as the batch ingest: per
 quote id the version received last (ties: greatest value), valid dates only. It
 is an upsert by quote id resolved at read time (merge on read): a later delivery
 replaces a row only when its ``received_at`` is later, and repeated deliveries
 change nothing. ``compact`` rewrites the log as one snapshot to bound read cost.
+Monthly means have a stream of their own, ``panelspark.streaming.monthly``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
-from panelspark.functions.scalars import country_code
-from panelspark.operators import quotes, series
+from panelspark.operators import quotes
 
 QUOTE_SCHEMA = StructType([
     StructField("quote_id", LongType()), StructField("country", StringType()),
@@ -41,10 +35,6 @@ def log_path(table_dir: str) -> str:
     return f"{table_dir.rstrip('/')}/log"
 
 
-def monthly_path(table_dir: str) -> str:
-    return f"{table_dir.rstrip('/')}/monthly"
-
-
 def read_log(spark: SparkSession, table_dir: str) -> DataFrame:
     return (spark.read.schema(QUOTE_SCHEMA).option("recursiveFileLookup", "true")
             .parquet(log_path(table_dir)))
@@ -60,56 +50,18 @@ def quarantine_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return quotes.quarantined_quotes(read_log(spark, table_dir))
 
 
-def monthly_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Monthly means maintained by the stream."""
-    df = spark.read.parquet(monthly_path(table_dir)).where(F.col("month").isNotNull())
-    return df.select("country", "month", "mean_value", "n_values")
-
-
-def _handle_batch(table_dir: str, with_monthly: bool):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{log_path(table_dir)}/batch={batch_id}")
-        if not with_monthly:
-            return
-        log = read_log(spark, table_dir)
-        norm = country_code("country")
-        # countries of every version of this batch's quote ids: a correction may move
-        # a quote from one country to another, and both must be recomputed
-        ids = batch.select("quote_id").distinct()
-        touched = [r.c for r in log.join(ids, "quote_id", "left_semi")
-                   .select(norm.alias("c")).distinct().collect() if r.c is not None]
-        if not touched:
-            return
-        ids_t = log.where(norm.isin(touched)).select("quote_id").distinct()
-        versions = log.join(ids_t, "quote_id", "left_semi")
-        clean = quotes.clean_quotes(versions).where(F.col("country").isin(touched))
-        # a row without a month replaces what a country had that lost its last quote
-        marks = spark.createDataFrame([(c,) for c in touched], "country string")
-        monthly = series.monthly_means(clean).unionByName(marks, allowMissingColumns=True)
-        (monthly.repartition("country").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("country").parquet(monthly_path(table_dir)))
-    return handle
-
-
-def start_quote_stream(spark: SparkSession, input_dir: str, table_dir: str,
-                       checkpoint_dir: str, with_monthly: bool = True,
-                       max_files_per_trigger: int | None = None,
-                       available_now: bool = False,
-                       processing_time: str | None = None) -> StreamingQuery:
-    """Start the ingestion stream from ``input_dir`` into ``table_dir``.
-
-    ``checkpoint_dir`` must be on storage every node can reach; restarting with the
-    same checkpoint resumes after the last committed batch. The touched-country list
-    per batch is collected on the driver; it is bounded by the number of countries.
-    """
+def read_arrivals(spark: SparkSession, input_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The stream of raw quotes from the Parquet files that arrive in ``input_dir``."""
     reader = spark.readStream.schema(QUOTE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(input_dir)
-    writer = (stream.writeStream.foreachBatch(_handle_batch(table_dir, with_monthly))
-              .option("checkpointLocation", checkpoint_dir))
+    return reader.parquet(input_dir)
+
+
+def start(writer: DataStreamWriter, checkpoint_dir: str, available_now: bool = False,
+          processing_time: str | None = None) -> StreamingQuery:
+    """Start a stream that takes what is there and ends, or runs at an interval."""
+    writer = writer.option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -117,6 +69,21 @@ def start_quote_stream(spark: SparkSession, input_dir: str, table_dir: str,
     return writer.start()
 
 
+def start_quote_stream(spark: SparkSession, input_dir: str, table_dir: str, checkpoint_dir: str,
+                       max_files_per_trigger: int | None = None, available_now: bool = False,
+                       processing_time: str | None = None) -> StreamingQuery:
+    """Start the ingestion stream from ``input_dir`` into ``table_dir``.
+
+    ``checkpoint_dir`` must be on storage every node can reach; restarting with the
+    same checkpoint resumes after the last committed batch.
+    """
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{log_path(table_dir)}/batch={batch_id}")
+
+    stream = read_arrivals(spark, input_dir, max_files_per_trigger)
+    return start(stream.writeStream.foreachBatch(append), checkpoint_dir, available_now, processing_time)
+
+
 def compact(spark: SparkSession, table_dir: str, out_dir: str) -> DataFrame:
     """Write the kept version of every quote id (valid or not) as one snapshot.
 

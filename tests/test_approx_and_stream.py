@@ -11,6 +11,7 @@ import builders as b
 from conftest import sf_dir
 from panelspark.plans import spreads
 from panelspark.sources import files, tables
+from panelspark.streaming import monthly as monthly_stream
 from panelspark.streaming import quotes as stream
 
 
@@ -60,24 +61,26 @@ def test_stream_survives_a_restart_and_equals_the_batch_ingest(spark):
     rows = _quote_rows()
     inbox = os.path.join(root, "inbox")
     os.makedirs(inbox)
-    table, ckpt = os.path.join(root, "table"), os.path.join(root, "ckpt")
+    table = os.path.join(root, "table")
+
+    def run_both():
+        for name, start in (("quotes", stream.start_quote_stream), ("months", monthly_stream.start_monthly_stream)):
+            start(spark, inbox, table, os.path.join(root, name), available_now=True).awaitTermination(300)
+
     b.quotes(rows[:4]).to_parquet(os.path.join(inbox, "part-1.parquet"), index=False,
                                   coerce_timestamps="us", allow_truncated_timestamps=True)
-    q = stream.start_quote_stream(spark, inbox, table, ckpt, available_now=True)
-    q.awaitTermination(300)
+    run_both()
     b.quotes(rows[4:]).to_parquet(os.path.join(inbox, "part-2.parquet"), index=False,
                                   coerce_timestamps="us", allow_truncated_timestamps=True)
-    q = stream.start_quote_stream(spark, inbox, table, ckpt, available_now=True)
-    q.awaitTermination(300)
-    q = stream.start_quote_stream(spark, inbox, table, ckpt, available_now=True)
-    q.awaitTermination(300)
+    run_both()
+    run_both()
     batch_root = b.write_tables(b.new_folder(), spread_quotes=b.quotes(rows))
     want = sorted(tuple(r) for r in spreads.spread_quote_ingest(spark, batch_root).collect())
     got = sorted(tuple(r) for r in stream.clean_table(spark, table).collect())
     assert got == want
     assert [r.quote_id for r in stream.quarantine_table(spark, table).collect()] == [4]
     monthly = sorted((r.country, r.month.isoformat(), r.mean_value, r.n_values)
-                     for r in stream.monthly_table(spark, table).collect())
+                     for r in monthly_stream.monthly_table(spark, table).collect())
     expect = sorted((r.country, r.month.isoformat(), r.mean_value, r.n_values)
                     for r in spreads.monthly_spread_means(spark, batch_root).collect())
     assert monthly == expect

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from panelspark.operators import holdout, sarima
 from panelspark.operators.series import series_arrays
 from panelspark.plans import forecasting, indicators, jobs, spreads
+from panelspark.streaming import monthly
 from panelspark.streaming import quotes as stream
 
 
@@ -80,8 +81,8 @@ def test_country_that_loses_its_last_quote_loses_its_months(spark, tmp_path):
     for day, country in ((1, "AAA"), (2, "BBB")):
         rows = [(7, country, "XS1", "desk", "03/01/2020", 5.0, dt.datetime(2020, 1, day))]
         spark.createDataFrame(rows, stream.QUOTE_SCHEMA).write.mode("append").parquet(inbox)
-        stream.start_quote_stream(spark, inbox, table, progress, available_now=True).awaitTermination(120)
-        assert [(r.country, r.mean_value) for r in stream.monthly_table(spark, table).collect()] == [(country, 5.0)]
+        monthly.start_monthly_stream(spark, inbox, table, progress, available_now=True).awaitTermination(120)
+        assert [(r.country, r.mean_value) for r in monthly.monthly_table(spark, table).collect()] == [(country, 5.0)]
 
 
 def test_raw_files_reach_the_panel_and_the_monthly_means(spark, tmp_path):
