@@ -368,6 +368,18 @@ def register_indicator_views(spark: SparkSession, names: DataFrame, latest: Data
             source.where(F.col("indicator_id") == row.indicator_id).createOrReplaceTempView(quoted)
 
 
+def register_indicator_functions(spark: SparkSession, latest: DataFrame) -> None:
+    """SQL table functions over a panel's latest rows, for any stored indicator.
+
+    ``latest_values(id)`` gives country, year and value, ``scaled_values(id)`` country, year and
+    the value on the indicator's 0-100 scale: ``SELECT * FROM latest_values('AB.CDE.FG')``.
+    """
+    for name, source, column in (("latest_values", latest, "value"), ("scaled_values", panel.minmax_scale(latest), "normalized_value")):
+        source.createOrReplaceTempView(f"{name}_of_all")
+        spark.sql(f"""CREATE OR REPLACE TEMPORARY FUNCTION {name}(wanted STRING) RETURNS TABLE (country STRING, year INT, {column} DOUBLE)
+                      RETURN SELECT country, year, {column} FROM {name}_of_all WHERE indicator_id = wanted""")
+
+
 def score_spread_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Latest overall and income-adjusted scores beside the mean spread of the last
     12 monthly rows, for countries with both."""

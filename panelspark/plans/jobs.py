@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.operators import backtest, indicators, quotes
@@ -178,25 +178,25 @@ def ingest_quotes(spark: SparkSession, root: str, store: str) -> DataFrame:
     whole log, so a stored row is replaced only by a later ``received_at`` and a
     repeated delivery changes nothing. The kept versions are written once under
     ``quotes/kept/status=clean|quarantine`` (the clean rows and the quarantine); the
-    returned clean table and the counts (read, deduplicated, quarantined,
-    written) are read from there.
+    returned clean table is read from there. The counts (read, deduplicated,
+    quarantined, written) are taken while the rows are written.
     """
     table = _path(store, "quotes")
     raw = tables.spread_quotes(spark, root)
     run = uuid.uuid4().hex[:12]
-    raw.write.mode("overwrite").parquet(f"{stream.log_path(table)}/batch=run-{run}")
-    checked = quotes.checked_versions(stream.read_log(spark, table))
+    read_counts, kept_counts = Observation(), Observation()
+    (raw.observe(read_counts, F.count(F.lit(1)).alias("n_read"))
+     .write.mode("overwrite").parquet(f"{stream.log_path(table)}/batch=run-{run}"))
+    n_rows, status = F.count(F.lit(1)), F.col("status")
+    checked = quotes.checked_versions(stream.read_log(spark, table)).observe(
+        kept_counts, n_rows.alias("n_deduplicated"), F.count_if(status == "quarantine").alias("n_quarantined"),
+        F.count_if(status == "clean").alias("n_written"))
     # Both statuses are replaced together: a corrected quote leaves the quarantine.
     (checked.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("status").parquet(_path(table, "kept")))
-    kept = spark.read.parquet(_path(table, "kept"))
-    stored = quotes.clean_columns(kept.where(F.col("status") == "clean"))
-    bad = kept.where(F.col("status") == "quarantine").select(*quotes.CLEAN_COLUMNS)
-    # every kept version is either clean or quarantined, so the two sizes add up to
-    # the distinct quote ids without another shuffle
-    n_bad, n_written = bad.count(), stored.count()
-    counts = [raw.count(), n_bad + n_written, n_bad, n_written]
-    report = spark.createDataFrame([tuple(counts)], "n_read long, n_deduplicated long, "
+    kept = spark.read.schema(checked.schema).parquet(_path(table, "kept"))
+    stored = quotes.clean_columns(kept.where(status == "clean"))
+    report = spark.createDataFrame([read_counts.get | kept_counts.get], "n_read long, n_deduplicated long, "
                                    "n_quarantined long, n_written long")
     report.write.mode("overwrite").parquet(_path(table, "report"))
     return stored

@@ -114,3 +114,12 @@ SELECT country, month, false AS is_future FROM hist
 UNION ALL
 SELECT country, CAST(l + to_months(CAST(i AS INTEGER)) AS DATE), true
 FROM (SELECT country, max(month) AS l FROM hist GROUP BY country), range(1, 37) t(i)""")
+
+SUSPECT_SPREAD_QUOTES_SQL = _with(CLEAN_QUOTES_CTES + """,
+valued AS (SELECT quote_id, country, CAST(date_trunc('month', quote_date) AS DATE) AS month, value
+           FROM clean WHERE value IS NOT NULL),
+middle AS (SELECT country, month, median(value) AS month_median FROM valued GROUP BY ALL
+           HAVING count(*) >= 3 AND median(value) > 0)""", """
+SELECT quote_id, country, month, value, month_median, value / month_median AS ratio
+FROM valued JOIN middle USING (country, month)
+WHERE value / month_median >= 5 OR value / month_median <= 1 / 5""")

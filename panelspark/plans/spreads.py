@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelspark.functions.scalars import month_start
 from panelspark.operators import quotes, series
+from panelspark.operators.medians import exact_medians
 from panelspark.session import materialize
 from panelspark.sources import tables
 
@@ -123,3 +125,17 @@ def last_year_spreads(monthly: DataFrame, months: int = 12) -> DataFrame:
     tail = monthly.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= months)
     return tail.groupBy("country").agg(F.max("month").alias("last_month"),
                                        F.avg("mean_value").alias("spread_12m"))
+
+
+def suspect_spread_quotes(spark: SparkSession, root: str, factor: float = 5.0) -> DataFrame:
+    """Quotes at least ``factor`` times above or below the median of their country's month.
+
+    Such values are often typing errors, like a slipped decimal point. Months with fewer than
+    three values, or whose median isn't positive, aren't judged.
+    """
+    clean = spread_quote_ingest(spark, root).where("value is not null")
+    values = materialize(clean.select("quote_id", "country", month_start("quote_date").alias("month"), "value"), "quote-values")
+    medians = exact_medians(values, ["country", "month"], "value").where("n_values >= 3 and median > 0")
+    ratio = F.col("value") / F.col("median")
+    return (values.join(medians, ["country", "month"]).where((ratio >= factor) | (ratio <= 1 / factor))
+            .select("quote_id", "country", "month", "value", F.col("median").alias("month_median"), ratio.alias("ratio")))

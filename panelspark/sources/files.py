@@ -4,7 +4,8 @@ Raw inputs, as a data team receives them:
 
 * lookup files: tab-separated with a header (indicator catalog, aliases, ignore list);
 * indicator API pages: JSON documents ``[paging, [records...]]`` where a record is
-  ``{indicator: {id, value}, country: {id, value}, date, value}``;
+  ``{indicator: {id, value}, country: {id, value}, date, value}``, and may also carry the
+  ``pull_id`` and ``fetched_at`` of its pull;
 * extra indicator files: a folder tree of ``country,date,value`` CSV files, one
   indicator per file, named ``<topic>_<token>_<year>.csv``;
 * spread panels: CSV with country, day-first date text and value.
@@ -16,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from panelspark.functions.scalars import nan_to_null
 
@@ -27,6 +28,8 @@ PAGE_RECORD = StructType([
                                        StructField("value", StringType())])),
     StructField("date", StringType()),
     StructField("value", DoubleType()),
+    StructField("pull_id", LongType()),
+    StructField("fetched_at", StringType()),
 ])
 
 
@@ -38,9 +41,11 @@ def read_lookup(spark: SparkSession, path: str, schema: StructType | str) -> Dat
 def read_indicator_pages(spark: SparkSession, location: str, catalog: DataFrame) -> DataFrame:
     """Saved API pages under ``location`` as observation rows of catalog indicators.
 
-    Each file is one JSON page, and the pages of one pull share a folder, so a re-fetch
-    belongs in a folder of its own. ``pull_id`` is a hash of the indicator and the folder,
-    ``fetched_at`` the time at which the folder's last page was saved.
+    Each file is one JSON page. Where records carry the ``pull_id`` and ``fetched_at`` of
+    their pull, neither the folders nor the files' times matter. For records without them, the
+    pages of one pull share a folder, so a re-fetch belongs in a folder of its own: ``pull_id``
+    is then a hash of the indicator and the folder, ``fetched_at`` the time at which the
+    folder's last page was saved.
     """
     pages = (spark.read.option("recursiveFileLookup", "true")
              .text(location, wholetext=True)
@@ -56,8 +61,8 @@ def read_indicator_pages(spark: SparkSession, location: str, catalog: DataFrame)
         F.col("r.indicator.id").alias("indicator_id"),
         F.col("r.country.value").alias("country_name"),
         F.col("r.date").alias("date"), nan_to_null("r.value").alias("value"),
-        F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"), "folder")
-    obs = obs.withColumn("pull_id", F.xxhash64("indicator_id", "folder"))
+        F.coalesce(F.col("r.fetched_at").cast("timestamp_ntz"), F.col("fetched_at").cast("timestamp_ntz")).alias("fetched_at"),
+        F.coalesce("r.pull_id", F.xxhash64("r.indicator.id", "folder")).alias("pull_id"))
     ids = catalog.select("indicator_id").distinct()
     return obs.join(ids, "indicator_id", "left_semi").select(
         "pull_id", "indicator_id", "country_name", "date", "value", "fetched_at")

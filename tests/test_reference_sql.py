@@ -55,6 +55,7 @@ CASES = {
     "spread_tail_months": (sp.spread_tail_months, ssq.SPREAD_TAIL_MONTHS_SQL),
     "monthly_spread_filled": (sp.monthly_spread_filled, ssq.MONTHLY_SPREAD_FILLED_SQL),
     "forecast_future_months": (sp.forecast_future_months, ssq.FORECAST_FUTURE_MONTHS_SQL),
+    "suspect_spread_quotes": (sp.suspect_spread_quotes, ssq.SUSPECT_SPREAD_QUOTES_SQL),
     "seasonal_decomposition": (dg.seasonal_decomposition, dgs.SEASONAL_DECOMPOSITION_SQL),
     "spread_acf": (dg.spread_acf, dgs.SPREAD_ACF_SQL),
     "spread_pacf": (dg.spread_pacf, dgs.SPREAD_PACF_SQL),
