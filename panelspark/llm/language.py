@@ -22,8 +22,8 @@ from panelspark.session import ship_package
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS, EMBEDDING = 16, 8
-#: Labelled documents used for training, and characters taken from each.
-TRAINING_ROWS, TRAINING_CHARS = 4_000, 1_000
+#: Windows of labelled text used for training.
+TRAINING_WINDOWS = 16_000
 UNKNOWN = "und"
 
 
@@ -110,17 +110,23 @@ def train(windows: np.ndarray, labels: np.ndarray, names: tuple[str, ...], epoch
     return LanguageModel(tables, p["bias"], p["weights"], p["offset"], names)
 
 
-def fit_language(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
-    """Train on at most ``rows`` documents (doc_id, text, lang), drawn by a hash of their id.
+def fit_language(docs: DataFrame, rows: int = TRAINING_WINDOWS) -> LanguageModel:
+    """Train on at most ``rows`` windows of the labelled texts in ``docs`` (doc_id, text, lang).
 
-    One stretch of ``TRAINING_CHARS`` characters is taken from a place in each that its
-    id decides. Rows with a null text or language take no part. Where none is left, the
-    model knows no language and every text is ``und``.
+    Windows are drawn from all places of all texts by a hash of document and place, so any
+    part of a text can be learned from. Only the places are sorted; then the texts are read
+    again for the windows drawn. Repeated rows are drawn together.
+    Rows with a null text or language take no part. Where none is left, the model knows no
+    language and every text is ``und``.
     """
     ship_package(docs.sparkSession)
-    begin = 1 + F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - TRAINING_CHARS, F.lit(1)))
-    found = (docs.where("text is not null and lang is not null").orderBy(F.xxhash64("doc_id")).limit(rows)
-             .select(F.substring("text", begin.cast("int"), F.lit(TRAINING_CHARS)).alias("text"), "lang").toArrow())
+    labelled = docs.where("text is not null and lang is not null").select("doc_id", "text", "lang")
+    last = F.floor(F.greatest(F.length("text") - 1, F.lit(0)) / WINDOW)
+    places = (labelled.select("doc_id", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("place"))
+              .orderBy(F.xxhash64("doc_id", "place"), "doc_id", "place").limit(rows).distinct())
+    drawn = labelled.join(F.broadcast(places), "doc_id").where(F.col("place") * WINDOW <= F.length("text"))
+    found = (drawn.select(F.substring("text", (F.col("place") * WINDOW + 1).cast("int"), F.lit(WINDOW)).alias("text"), "lang", "doc_id", "place")
+             .orderBy("doc_id", "place", "lang", "text").limit(rows).toArrow())
     names = tuple(sorted(set(found["lang"].to_pylist())))
     if not names:
         return LanguageModel((), np.zeros(0), np.zeros(0), np.zeros(0), names)

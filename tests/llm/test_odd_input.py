@@ -24,6 +24,15 @@ def test_without_training_texts_every_language_is_unknown(spark):
     assert docs.limit(0).select(predicted("text")).collect() == []
 
 
+def test_languages_are_learned_from_any_part_of_a_text(spark):
+    words = {"aa": "kato mire solu tenda vika ", "bb": "schrum pfolt grenz wucht kracht "}
+    rows = [(i, "12 " * 2_000 + words[lang] * 60, lang) for i, lang in enumerate(["aa", "bb"] * 20)]
+    docs = spark.createDataFrame(rows + rows[:2] + [(None, words["aa"], "aa"), (99, "", "bb")], "doc_id long, text string, lang string")
+    predicted = predicted_language(fit_language(docs))
+    short = spark.createDataFrame([(lang, text[:20]) for lang, text in words.items()], "lang string, text string")
+    assert all(r.lang == r.p.lang for r in short.select("lang", predicted("text").alias("p")).collect())
+
+
 def test_addresses_match_the_plain_pattern_and_long_runs_take_no_time():
     plain, rng = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"), random.Random(3)
     for _ in range(20_000):
