@@ -124,7 +124,11 @@ def promote_indicators(spark: SparkSession, root: str, store: str) -> DataFrame:
 
 def run_scorecard(spark: SparkSession, root: str, store: str) -> DataFrame:
     """Store the cleaned panel, then write the scorecard, replacing the previous one."""
-    stored = load_indicator_pulls(spark, root, store)
+    return score_panel(spark, root, store, load_indicator_pulls(spark, root, store))
+
+
+def score_panel(spark: SparkSession, root: str, store: str, stored: DataFrame) -> DataFrame:
+    """Write the scorecard of a stored panel, replacing the previous one."""
     latest_rows(stored).write.mode("overwrite").parquet(_path(store, "latest"))
     latest = spark.read.parquet(_path(store, "latest"))
     card = ind.scorecard_from_latest(latest, tables.indicator_catalog(spark, root))

@@ -145,11 +145,16 @@ def write_summary(summary: DataFrame, path: str) -> None:
     summary.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
 
 
-def run_report(expected: DataFrame, results: DataFrame, key: str, stage: str) -> DataFrame:
-    """(key, stage, status, message) for every expected key: 'missing' when the stage
-    produced nothing for it, else the stage's own status and message."""
-    res = results.select(key, F.col("status").alias("_s"), F.col("message").alias("_m"))
-    joined = expected.select(key).distinct().join(res, key, "left")
-    return joined.select(key, F.lit(stage).alias("stage"),
-                         F.coalesce("_s", F.lit("missing")).alias("status"),
-                         F.col("_m").alias("message"))
+def run_report(stage: str, counts: DataFrame, expected: DataFrame | None = None,
+               reason: str = "nothing stored") -> DataFrame:
+    """(stage, subject, status, n_rows, message) for every subject of a stage.
+
+    ``counts`` holds subject, n_rows and message. A subject is ``ok`` with at least one row and
+    ``failed`` otherwise, then with its own message or else ``reason``. Subjects that are
+    ``expected`` (one column, subject) but have no counts failed as well.
+    """
+    if expected is not None:
+        counts = expected.distinct().join(counts, "subject", "left")
+    n_rows = F.coalesce("n_rows", F.lit(0)).cast("long")
+    return counts.select(F.lit(stage).alias("stage"), "subject", F.when(n_rows > 0, "ok").otherwise("failed").alias("status"),
+                         n_rows.alias("n_rows"), F.when(n_rows <= 0, F.coalesce("message", F.lit(reason))).alias("message"))
