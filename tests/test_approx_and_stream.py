@@ -86,6 +86,24 @@ def test_stream_survives_a_restart_and_equals_the_batch_ingest(spark):
     assert monthly == expect
 
 
+def test_monthly_stream_follows_corrections_over_batches_with_built_in_state(spark):
+    root = b.new_folder()
+    inbox, table = os.path.join(root, "inbox"), os.path.join(root, "table")
+    os.makedirs(inbox)
+    # made up for the test: a quote moves to another month, back again, and then loses its date
+    dates = [("5/1/2020", 10.0), ("5/2/2020", 12.0), ("5/1/2020", float("nan")), ("31/2/2020", 9.0)]
+    want = [{1: (15.0, 2)}, {1: (20.0, 1), 2: (12.0, 1)}, {1: (20.0, 1)}, {1: (20.0, 1)}]
+    for day, ((date, value), months) in enumerate(zip(dates, want), 1):
+        rows = [(1, "AAA", "XS0000000001", "index", date, value, f"2020-03-0{day} 10:00:00"),
+                (2, "AAA", "XS0000000001", "desk", "6/1/2020", 20.0, "2020-01-06 20:00:00")]
+        b.quotes(rows).to_parquet(os.path.join(inbox, f"part-{day}.parquet"), index=False,
+                                  coerce_timestamps="us", allow_truncated_timestamps=True)
+        query = monthly_stream.start_monthly_stream(spark, inbox, table, os.path.join(root, "state"), available_now=True)
+        query.awaitTermination(300)
+        assert {r.month.month: (r.mean_value, r.n_values) for r in monthly_stream.monthly_table(spark, table).collect()} == months
+        assert [s["operatorName"] for s in query.lastProgress["stateOperators"]] == ["stateStoreSave"]
+
+
 def test_lookup_and_indicator_files_round_trip(spark):
     root = sf_dir("sf0.001")
     out = b.new_folder()
