@@ -13,9 +13,10 @@ Delivering the same rows again changes nothing, so an interrupted run is simply
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelspark.functions.scalars import country_code, month_start, nan_to_null
 from panelspark.operators import quotes, series
 from panelspark.session import materialize
 
@@ -37,7 +38,7 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def _write(table: DataFrame, path: str) -> None:
-    (table.repartition("range").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("range").parquet(path))
 
 
@@ -61,10 +62,9 @@ def _totals(sums: DataFrame) -> DataFrame:
         F.sum("n_quotes").alias("n_quotes"), F.sum("n_values").alias("n_values"), F.sum("_sum").alias("_sum"))
 
 
-def _places(versions: DataFrame) -> DataFrame:
-    """Where each clean quote counts, and with which value."""
-    clean = quotes.clean_columns(versions.where("status = 'clean'"))
-    return clean.select("quote_id", F.struct("country", F.trunc("quote_date", "month").alias("month"), "value").alias("at"))
+def _place(date: str) -> Column:
+    """The month, and the value, for which a raw quote with the parsed ``date`` counts."""
+    return F.struct(country_code("country").alias("country"), month_start(date).alias("month"), nan_to_null("value").alias("value"))
 
 
 def merge_delivery(delivery: DataFrame, store: str, ids_per_range: int = IDS_PER_RANGE) -> DataFrame:
@@ -79,19 +79,22 @@ def merge_delivery(delivery: DataFrame, store: str, ids_per_range: int = IDS_PER
     raw = raw.select(*quotes.CLEAN_COLUMNS, F.floor(F.col("quote_id") / ids_per_range).alias("range"))
     touched = [row[0] for row in raw.select("range").distinct().collect()]
     inside = F.col("range").isin(touched)
-    before = _read(spark, f"{store}/quotes", _QUOTES).where(inside)
-    after = materialize(quotes.checked_versions(before.drop("_date", "status").unionByName(raw)), "merged-quotes")
+    # A quote and its stored version meet in one shuffle by ranges of ids, which is also the order of the store.
+    stored = _read(spark, f"{store}/quotes", _QUOTES).where(inside)
+    stored = stored.withColumn("old", F.when(F.col("status") == "clean", _place("_date"))).drop("_date", "status")
+    both = stored.unionByName(raw, allowMissingColumns=True).repartitionByRange("quote_id")
+    both = both.withColumn("old", F.max("old").over(Window.partitionBy("quote_id")))
+    after = materialize(quotes.checked_versions(both), "merged-quotes")
 
     by_range = quotes.clean_columns(after.where("status = 'clean'")).withColumn("range", F.floor(F.col("quote_id") / ids_per_range))
     marks = spark.createDataFrame([(n,) for n in touched], "range long")  # a range without clean quotes is emptied
-    sums = materialize(series.month_stats(by_range, "range").unionByName(marks, allowMissingColumns=True), "merged-sums")
+    sums = materialize(series.month_stats(by_range, "range").unionByName(marks, allowMissingColumns=True).repartition("range"), "merged-sums")
 
-    moved = (_places(before).withColumnRenamed("at", "old").join(_places(after).withColumnRenamed("at", "new"), "quote_id", "full")
-             .where(~F.col("old").eqNullSafe(F.col("new"))))
+    moved = after.withColumn("new", F.when(F.col("status") == "clean", _place("_date"))).where(~F.col("old").eqNullSafe(F.col("new")))
     months = (moved.select(F.explode(F.array("old", "new")).alias("at")).where("at is not null")
               .select("at.country", "at.month").distinct())
-    stored = _read(spark, f"{store}/sums", _SUMS)
-    old, new = _totals(stored), _totals(stored.where(~inside).unionByName(sums.select(*stored.columns)))
+    held = _read(spark, f"{store}/sums", _SUMS)
+    old, new = _totals(held), _totals(held.where(~inside).unionByName(sums.select(*held.columns)))
 
     def means(totals: DataFrame, name: str) -> DataFrame:
         return totals.select("country", "month", F.when(F.col("n_values") > 0, F.try_divide("_sum", "n_values")).alias(f"{name}_mean"),
@@ -100,6 +103,6 @@ def merge_delivery(delivery: DataFrame, store: str, ids_per_range: int = IDS_PER
     changes = months.join(means(old, "old"), ["country", "month"], "left").join(means(new, "new"), ["country", "month"], "left")
     changes = materialize(changes.select("country", "month", "old_mean", "new_mean", F.coalesce("old_n", F.lit(0)).alias("old_n"),
                                          F.coalesce("new_n", F.lit(0)).alias("new_n")), "changed-months")
-    _write(after, f"{store}/quotes")
+    _write(after.drop("old"), f"{store}/quotes")
     _write(sums, f"{store}/sums")
     return changes

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+from panelspark.operators import quote_store
 from panelspark.operators.quote_store import merge_delivery, stored_clean, stored_monthly_means, stored_quarantine
 
 
@@ -37,3 +38,17 @@ def test_a_delivery_touches_its_ranges_and_months_only(spark, tmp_path):
 
 def test_an_empty_delivery_changes_nothing(spark, tmp_path):
     assert merge_delivery(delivery(spark, (1, "AAA", "3/1/2020", 10.0, 1)).limit(0), str(tmp_path)).count() == 0
+
+
+def test_quotes_are_shuffled_once_to_merge_and_compare_them(spark, tmp_path, monkeypatch):
+    plans, keep = {}, quote_store.materialize
+
+    def recorded(frame, name):
+        plans[name] = frame._jdf.queryExecution().optimizedPlan().toString()
+        return keep(frame, name)
+
+    monkeypatch.setattr(quote_store, "materialize", recorded)
+    merge_delivery(delivery(spark, (1, "AAA", "3/1/2020", 10.0, 1)), str(tmp_path))
+    assert changed(merge_delivery(delivery(spark, (1, "AAA", "3/1/2020", 11.0, 2)), str(tmp_path))) == {("AAA", "2020-01"): (10.0, 11.0, 1, 1)}
+    assert plans["merged-quotes"].count("RepartitionByExpression") == 1
+    assert "Join FullOuter" not in plans["changed-months"]
