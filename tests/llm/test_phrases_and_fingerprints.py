@@ -171,3 +171,9 @@ def test_huge_components_count_as_the_largest_that_fit(spark):
     rows = [(1, [3e38, -3e38, 0.0, 0.0], None), (2, [0.0] * 4, None)]
     found, _ = compress_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"), parts=1, rounds=1)
     assert found.where("error >= 0").count() == 2
+
+
+def test_a_block_keeps_only_phrases_that_overlap_another():
+    ids = np.array([5, -1, 7, 8, -1, -1, 9, -1, 3, 4, 6])
+    state = collocations._level(0, ids, ids, 4, 8, 0)["grams"][0].as_py()
+    assert collocations.unpacked_numbers(state).tolist() == [7, 8, -1, 3, 4, 6]
